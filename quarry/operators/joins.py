@@ -30,3 +30,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str],
         cond = c if cond is None else cond & c
     out = left.join(renamed, cond, how)
     return out.drop(*[f"__r_{k}" for k in keys])
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row frame (a global aggregate) to every row.
+
+    ``one_row`` must be an aggregate without grouping keys, which always has
+    exactly one row; it is broadcast and joined on a constant key.
+    """
+    left = df.withColumn("__one", F.lit(0))
+    right = F.broadcast(one_row.withColumn("__one", F.lit(0)))
+    return left.join(right, "__one").drop("__one")

@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType,
+                               StringType, StructField, StructType, TimestampType)
 
 SCHEMAS: dict[str, str] = {
     # Wholesale order-entry extract.
@@ -64,9 +65,18 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+_TYPES = {"string": StringType(), "int": IntegerType(), "bigint": LongType(),
+          "double": DoubleType(), "date": DateType(), "timestamp": TimestampType(),
+          "boolean": BooleanType()}
+
+
 def schema_of(name: str) -> StructType:
-    """The declared schema of a table as a StructType."""
-    return StructType.fromDDL(SCHEMAS[name])
+    """The declared schema of a table as a StructType (usable without a session)."""
+    fields = []
+    for item in SCHEMAS[name].split(","):
+        column, type_name = item.split()
+        fields.append(StructField(column, _TYPES[type_name], True))
+    return StructType(fields)
 
 
 def table_path(base_dir: str, name: str) -> str:
