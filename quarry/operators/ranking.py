@@ -78,3 +78,29 @@ def quantile_table(long_df: DataFrame, key: str, value: str, probs: list[float],
     cols = [F.max(F.when(F.col("p") == float(p), F.col(value))).alias(n)
             for p, n in zip(probs, names)]
     return q.groupBy(key).agg(*cols)
+
+
+def running_totals(df: DataFrame, order: str, sums: list[str], descending: bool = True
+                   ) -> DataFrame:
+    """Cumulative sums of ``sums`` over all rows ordered by ``order`` (ties share).
+
+    Rows are range-partitioned on ``order``; each partition's totals form a
+    small table whose prefix sums are broadcast back as offsets, so no single
+    task holds the whole ordered table. Input rows should be unique on
+    ``order`` (aggregate first), which makes ties irrelevant.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    key = F.col(order).desc() if descending else F.col(order).asc()
+    ordered = (df.repartitionByRange(parts, key)
+               .withColumn("_pid", F.spark_partition_id())).checkpoint(eager=True)
+    totals = ordered.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0))
+                                      .alias(f"_o_{c}") for c in sums])
+    within = Window.partitionBy("_pid").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    out = ordered.join(F.broadcast(offsets), "_pid")
+    for c in sums:
+        out = out.withColumn(f"cum_{c}", F.sum(c).over(within) + F.col(f"_o_{c}"))
+    return out.drop("_pid", *[f"_o_{c}" for c in sums])
