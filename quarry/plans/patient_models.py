@@ -111,7 +111,7 @@ def run_mlp_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def knn_vote(train: DataFrame, test: DataFrame, feats: list[str], k: int = 5,
-             block_rows: int = 20_000, chunk: int = 32) -> DataFrame:
+             block_rows: int = 20_000, chunk: int = 32, id_col: str = ID) -> DataFrame:
     """Exact k-nearest-neighbour vote (Euclidean; distance ties to the smaller id).
 
     Test and training rows are dealt into blocks of about ``block_rows``; each
@@ -123,15 +123,15 @@ def knn_vote(train: DataFrame, test: DataFrame, feats: list[str], k: int = 5,
     n_train, n_test = train.count(), test.count()
     tb = max(1, int(np.ceil(n_test / block_rows)))
     rb = max(1, int(np.ceil(n_train / block_rows)))
-    tr = (train.select(F.col(ID).alias("nid"), F.col("label").cast("int").alias("nlabel"), *feats)
+    tr = (train.select(F.col(id_col).alias("nid"), F.col("label").cast("int").alias("nlabel"), *feats)
           .withColumn("_b", F.pmod(F.xxhash64(F.col("nid")), F.lit(rb)))
           .withColumn("_t", F.explode(F.sequence(F.lit(0), F.lit(tb - 1)))))
-    te = (test.select(ID, *feats)
-          .withColumn("_t", F.pmod(F.xxhash64(F.col(ID)), F.lit(tb)))
+    te = (test.select(id_col, *feats)
+          .withColumn("_t", F.pmod(F.xxhash64(F.col(id_col)), F.lit(tb)))
           .withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(rb - 1)))))
 
     def nearest(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({ID: pd.Series(dtype="int64"), "nid": pd.Series(dtype="int64"),
+        empty = pd.DataFrame({id_col: pd.Series(dtype="int64"), "nid": pd.Series(dtype="int64"),
                               "nlabel": pd.Series(dtype="int32"),
                               "dist": pd.Series(dtype="float64")})
         if q.empty or r.empty:
@@ -147,17 +147,17 @@ def knn_vote(train: DataFrame, test: DataFrame, feats: list[str], k: int = 5,
             order = np.lexsort((np.broadcast_to(rid, d.shape), d), axis=1)[:, :take]
             rows = np.repeat(np.arange(len(part)), take)
             cols = order.ravel()
-            out.append(pd.DataFrame({ID: part[ID].to_numpy()[rows], "nid": rid[cols],
+            out.append(pd.DataFrame({id_col: part[id_col].to_numpy()[rows], "nid": rid[cols],
                                      "nlabel": r["nlabel"].to_numpy()[cols],
                                      "dist": d[rows, cols]}))
         return pd.concat(out, ignore_index=True)
 
     cands = te.groupBy("_t", "_b").cogroup(tr.groupBy("_t", "_b")).applyInPandas(
-        nearest, f"{ID} bigint, nid bigint, nlabel int, dist double")
-    w = Window.partitionBy(ID).orderBy("dist", "nid")
+        nearest, f"{id_col} bigint, nid bigint, nlabel int, dist double")
+    w = Window.partitionBy(id_col).orderBy("dist", "nid")
     top = cands.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    votes = top.groupBy(ID).agg(F.avg("nlabel").alias("probability"))
-    return votes.select(ID, (F.col("probability") > 0.5).cast("int").alias("predicted"),
+    votes = top.groupBy(id_col).agg(F.avg("nlabel").alias("probability"))
+    return votes.select(id_col, (F.col("probability") > 0.5).cast("int").alias("predicted"),
                         "probability")
 
 
