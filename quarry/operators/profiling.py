@@ -202,6 +202,54 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 20) -> DataFrame:
                     F.coalesce("count", F.lit(0)).alias("count")))
 
 
+def pair_grid(df: DataFrame, columns: list[str], label: str, bins: int = 10) -> DataFrame:
+    """Two-dimensional equal-width counts for every column pair (x before y in
+    ``columns``) and class, the numbers behind a pair plot.
+
+    Each column is cut into ``bins`` bins over its [min, max] as in
+    ``histogram``; a row counts in a pair's grid when both values are set.
+    Only cells that hold rows are returned. One pass finds the ranges (a
+    single row of numbers); a second gives every row one cell per pair, and
+    the counts are summed per task before the shuffle, so what crosses the
+    network is bounded by pairs x classes x bins^2 per task.
+    """
+    values = [F.col(c).cast("double") for c in columns]
+    ranges = df.agg(*[F.min(v).alias(f"lo{i}") for i, v in enumerate(values)],
+                    *[F.max(v).alias(f"hi{i}") for i, v in enumerate(values)]).collect()[0]
+    lo = [ranges[f"lo{i}"] for i in range(len(columns))]
+    hi = [ranges[f"hi{i}"] for i in range(len(columns))]
+
+    def bin_of(i: int) -> Column:
+        v = values[i]
+        if lo[i] is None or hi[i] == lo[i]:
+            return F.when(v.isNotNull() & ~F.isnan(v), F.lit(1))
+        raw = F.floor((v - F.lit(lo[i])) / F.lit((hi[i] - lo[i]) / bins)).cast("int") + 1
+        return F.when(v.isNotNull() & ~F.isnan(v), F.least(raw, F.lit(bins)))
+
+    binned = df.select(F.col(label).alias("_label"),
+                       *[bin_of(i).alias(f"_b{i}") for i in range(len(columns))])
+    cells = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"_b{i}").alias("bx"),
+                      F.col(f"_b{j}").alias("by"))
+             for i in range(len(columns)) for j in range(i + 1, len(columns))]
+    counts = (binned.select("_label", F.inline(F.array(*cells)))
+              .where(F.col("bx").isNotNull() & F.col("by").isNotNull())
+              .groupBy("i", "j", "_label", "bx", "by").agg(F.count(F.lit(1)).alias("count")))
+    names = F.array(*[F.lit(c) for c in columns])
+    low = F.array(*[F.lit(x if x is not None else 0.0).cast("double") for x in lo])
+    width = F.array(*[F.lit(((b - a) / bins) if a is not None else 0.0).cast("double")
+                      for a, b in zip(lo, hi)])
+
+    def edge(idx: str, b: str, offset: int) -> Column:
+        return low[F.col(idx)] + (F.col(b) - 1 + offset) * width[F.col(idx)]
+
+    return counts.select(names[F.col("i")].alias("feature_x"), names[F.col("j")].alias("feature_y"),
+                         F.col("_label").alias(label), F.col("bx").alias("bin_x"),
+                         F.col("by").alias("bin_y"),
+                         edge("i", "bx", 0).alias("x_low"), edge("i", "bx", 1).alias("x_high"),
+                         edge("j", "by", 0).alias("y_low"), edge("j", "by", 1).alias("y_high"),
+                         "count")
+
+
 def correlation_pairs(df: DataFrame, columns: list[str], decimals: int | None = None
                       ) -> DataFrame:
     """Pearson correlation for every ordered column pair, over rows where both are set.

@@ -28,6 +28,7 @@ CORRELATION_TABLE = "patients"
 TARGET_CORR_TABLE, TARGET_CORR_LABEL = "loan_applications", "default_flag"
 CROSSTAB_TABLE, CROSSTAB_A, CROSSTAB_B = "patients", "death_event", "anaemia"
 BINARY_FEATURES = ["anaemia", "diabetes", "high_blood_pressure", "sex", "smoking"]
+PAIR_TABLE, PAIR_LABEL, PAIR_BINS = "patients", "death_event", 10
 
 
 # ------------------------------------------------------------------------------ jobs
@@ -239,6 +240,13 @@ def run_crosstab(spark: SparkSession, base_dir: str, table: str = CROSSTAB_TABLE
     return crosstab(Tables(spark, base_dir)[table], a, b)
 
 
+def run_pair_grid(spark: SparkSession, base_dir: str, table: str = PAIR_TABLE,
+                  label: str = PAIR_LABEL, bins: int = PAIR_BINS) -> DataFrame:
+    """Binned counts per pair of clinical features and death event (patients)."""
+    return prof.pair_grid(Tables(spark, base_dir)[table], _numeric(table, exclude=(label,)),
+                          label, bins)
+
+
 def rate_with_interval(df: DataFrame, label: str, columns: list[str]) -> DataFrame:
     """Mean label with a normal 95% interval per level of each grouping column."""
     long = prof.melt(df.where(F.col(label).isNotNull()), columns, value_col="level",
@@ -523,6 +531,33 @@ FROM g LEFT JOIN c ON c.column_name = g.column_name AND c.bin = g.bin
 """
 
 
+def _pair_grid_sql(table: str, label: str, bins: int) -> str:
+    cols = _numeric(table, exclude=(label,))
+    ranges = ", ".join(f"MIN(CAST({c} AS DOUBLE)) AS lo_{c}, MAX(CAST({c} AS DOUBLE)) AS hi_{c}"
+                       for c in cols)
+
+    def bin_of(c):
+        return (f"CASE WHEN hi_{c} = lo_{c} THEN 1 ELSE LEAST(CAST(FLOOR((CAST({c} AS DOUBLE) - lo_{c})"
+                f" / ((hi_{c} - lo_{c}) / {bins})) AS INTEGER) + 1, {bins}) END")
+
+    def edge(c, b, offset):
+        return f"lo_{c} + ({b} - 1 + {offset}) * (hi_{c} - lo_{c}) / {bins}"
+
+    parts = []
+    for i, x in enumerate(cols):
+        for y in cols[i + 1:]:
+            parts.append(
+                f"SELECT '{x}' AS feature_x, '{y}' AS feature_y, {label}, bin_x, bin_y, "
+                f"{edge(x, 'bin_x', 0)} AS x_low, {edge(x, 'bin_x', 1)} AS x_high, "
+                f"{edge(y, 'bin_y', 0)} AS y_low, {edge(y, 'bin_y', 1)} AS y_high, COUNT(*) AS count "
+                f"FROM (SELECT t.{label}, {bin_of(x)} AS bin_x, {bin_of(y)} AS bin_y, r.* "
+                f"FROM {table} t, r WHERE t.{x} IS NOT NULL AND t.{y} IS NOT NULL) "
+                f"GROUP BY ALL")
+    return f"WITH r AS (SELECT {ranges} FROM {table})\n" + "\nUNION ALL\n".join(
+        f"SELECT feature_x, feature_y, {label}, bin_x, bin_y, x_low, x_high, y_low, y_high, count "
+        f"FROM ({q})" for q in parts)
+
+
 def _quantiles_sql(table: str, columns: list[str], probs: list[float]) -> str:
     return _union([f"SELECT '{c}' AS column_name, {p} AS p, QUANTILE_CONT({c}, {p}) AS value "
                    f"FROM {table}" for c in columns for p in probs])
@@ -562,6 +597,7 @@ HISTOGRAM_WIDTH_SQL = (f"SELECT CAST(CEIL({WIDTH_COLUMN} / {WIDTH} - 0.5) * {WID
                        f"AS center, COUNT(*) AS count FROM {WIDTH_TABLE} WHERE {WIDTH_COLUMN} "
                        f"IS NOT NULL GROUP BY 1")
 CORRELATION_MATRIX_SQL = _corr_sql(CORRELATION_TABLE)
+PAIR_GRID_SQL = _pair_grid_sql(PAIR_TABLE, PAIR_LABEL, PAIR_BINS)
 TARGET_CORRELATION_SQL = _target_corr_sql(TARGET_CORR_TABLE, TARGET_CORR_LABEL)
 CROSSTAB_SQL = f"""
 WITH a AS (SELECT DISTINCT CAST({CROSSTAB_A} AS VARCHAR) AS a_value FROM {CROSSTAB_TABLE}),

@@ -26,6 +26,7 @@ CASES = [
     (pf.run_correlation_matrix, pf.CORRELATION_MATRIX_SQL),
     (pf.run_target_correlation, pf.TARGET_CORRELATION_SQL),
     (pf.run_crosstab, pf.CROSSTAB_SQL),
+    (pf.run_pair_grid, pf.PAIR_GRID_SQL),
     (pf.run_survival_rate_by_group, pf.SURVIVAL_RATE_BY_GROUP_SQL),
     (pf.run_duplicate_keys, pf.DUPLICATE_KEYS_SQL),
     (pf.run_patient_plausibility_filter, pf.PATIENT_PLAUSIBILITY_FILTER_SQL),
@@ -105,3 +106,14 @@ def test_density_by_class_stacks_to_total(spark, sf_small):
     top = out.groupby("point")["stacked"].max()
     total = out.groupby("point")["density"].sum()
     assert np.allclose(top.sort_index(), total.sort_index())
+
+
+def test_pair_grid_cells_sum_to_rows_with_both_values(spark):
+    rows = [(1, 0.0, 5.0, 0), (2, 10.0, 5.0, 0), (3, 5.0, None, 1), (4, 10.0, 5.0, 1),
+            (5, 2.4, 5.0, 1)]
+    df = spark.createDataFrame(rows, "id int, x double, y double, k int")
+    got = {(r.bin_x, r.bin_y, r.k): (r["count"], r.x_low, r.x_high)
+           for r in prof.pair_grid(df, ["x", "y"], "k", bins=4).collect()}
+    # y is constant, so every y value is in bin 1; x = 10 is the maximum, in the last bin
+    assert got == {(1, 1, 0): (1, 0.0, 2.5), (4, 1, 0): (1, 7.5, 10.0),
+                   (4, 1, 1): (1, 7.5, 10.0), (1, 1, 1): (1, 0.0, 2.5)}
