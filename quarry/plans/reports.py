@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.money import (cents, cents_units, net_units, safe_ratio, to_double,
                                     to_money, units_double)
-from quarry.operators.joins import join_null_safe
+from quarry.operators.joins import attach_row, join_null_safe
 from quarry.operators.wholesale import (cheapest_product_rows, country_key, line_revenue,
                                         unique_orders)
 from quarry.sources.tables import Tables
@@ -271,6 +271,70 @@ def run_cohort_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort_orders(Tables(spark, base_dir).shop_orders)
 
 
+RETENTION_OFFSETS = [1, 3, 6, 12]
+
+
+def customer_retention(orders: DataFrame, offsets: list[int] = RETENTION_OFFSETS) -> DataFrame:
+    """Share of each cohort that orders again 1, 3, 6 and 12 months after its first month.
+
+    A customer's cohort is the month of their earliest order (NULL customers
+    are ignored). For each offset k, ``active_customers`` counts cohort
+    customers with an order in month cohort + k, and ``retention`` divides
+    it by the cohort size. Offsets past the last month with orders are left
+    out, since they are not observed yet.
+
+    One shuffle by customer gathers each customer's distinct order months (at
+    most one entry per calendar month, reduced per task before the shuffle,
+    so a customer with very many orders stays small); offsets then come from
+    arithmetic on that set.
+    """
+    months = (orders.where(F.col("customer_id").isNotNull())
+              .groupBy("customer_id")
+              .agg(F.collect_set(F.trunc("order_date", "month")).alias("months")))
+    per_customer = months.select(F.array_min("months").alias("cohort"), "months")
+    last = per_customer.agg(F.max(F.array_max("months")).alias("last_month"))
+    wanted = F.array(*[F.lit(k) for k in offsets])
+    active = (per_customer
+              .select("cohort", F.explode(F.array_intersect(
+                  F.transform("months", lambda m: F.months_between(m, F.col("cohort")).cast("int")),
+                  wanted)).alias("months_after"))
+              .groupBy("cohort", "months_after").agg(F.count(F.lit(1)).alias("active_customers")))
+    sizes = per_customer.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    grid = (attach_row(sizes, last)
+            .select("cohort", "cohort_customers", "last_month",
+                    F.explode(wanted).alias("months_after"))
+            .where(F.add_months("cohort", F.col("months_after")) <= F.col("last_month")))
+    counted = F.coalesce(F.col("active_customers"), F.lit(0)).cast("long")
+    return (grid.join(active, ["cohort", "months_after"], "left")
+            .select("cohort", F.col("months_after").cast("int").alias("months_after"),
+                    "cohort_customers", counted.alias("active_customers"),
+                    (counted / F.col("cohort_customers")).alias("retention")))
+
+
+def run_customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customer_retention(Tables(spark, base_dir).shop_orders)
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, CAST(DATE_TRUNC('month', order_date) AS DATE) AS month
+           FROM shop_orders WHERE customer_id IS NOT NULL),
+c AS (SELECT customer_id, MIN(month) AS cohort FROM m GROUP BY 1),
+s AS (SELECT cohort, COUNT(*) AS cohort_customers FROM c GROUP BY 1),
+k AS (SELECT UNNEST([1, 3, 6, 12]) AS months_after),
+l AS (SELECT MAX(month) AS last_month FROM m),
+a AS (SELECT c.cohort, k.months_after, COUNT(DISTINCT m.customer_id) AS active_customers
+      FROM c JOIN m ON m.customer_id = c.customer_id
+      JOIN k ON m.month = CAST(c.cohort + TO_MONTHS(k.months_after) AS DATE)
+      GROUP BY 1, 2)
+SELECT s.cohort, CAST(k.months_after AS INTEGER) AS months_after, s.cohort_customers,
+       COALESCE(a.active_customers, 0) AS active_customers,
+       COALESCE(a.active_customers, 0) / CAST(s.cohort_customers AS DOUBLE) AS retention
+FROM s CROSS JOIN k CROSS JOIN l
+LEFT JOIN a ON a.cohort = s.cohort AND a.months_after = k.months_after
+WHERE CAST(s.cohort + TO_MONTHS(k.months_after) AS DATE) <= l.last_month
+"""
+
+
 COHORT_ORDERS_SQL = """
 WITH o AS (SELECT DISTINCT order_id, customer_id, order_date FROM shop_orders
            WHERE customer_id IS NOT NULL),

@@ -14,6 +14,7 @@ CASES = [
     (r.run_monthly_growth, r.MONTHLY_GROWTH_SQL),
     (r.run_customer_running_total, r.CUSTOMER_RUNNING_TOTAL_SQL),
     (r.run_cohort_orders, r.COHORT_ORDERS_SQL),
+    (r.run_customer_retention, r.CUSTOMER_RETENTION_SQL),
 ]
 
 
@@ -78,3 +79,23 @@ DASHBOARDS = [
 def test_dashboard_matches_sql(spark, sf_small, odd_dir, run, sql):
     check_against_sql(run(spark, sf_small), sql, sf_small)
     check_against_sql(run(spark, odd_dir), sql, odd_dir)
+
+
+def test_retention_counts_customers_once_and_stops_at_last_month(spark):
+    import datetime as dt
+    from quarry.sources.tables import schema_of
+    d = dt.date
+
+    def order(oid, cust, day):
+        return (oid, cust, 1, day, day, None, 1, 1.0, "Bern", "Swiss", "Low",
+                dt.datetime(2024, 1, 1))
+
+    rows = [order(1, "A", d(2023, 1, 5)), order(2, "A", d(2023, 2, 9)), order(3, "A", d(2023, 2, 20)),
+            order(4, "B", d(2023, 1, 31)), order(5, "B", d(2023, 4, 1)),
+            order(6, None, d(2023, 2, 1)), order(7, "C", d(2023, 3, 3)), order(7, "C", d(2023, 3, 3)),
+            order(8, "C", d(2023, 4, 30))]
+    got = {(x.cohort, x.months_after): (x.cohort_customers, x.active_customers, x.retention)
+           for x in r.customer_retention(spark.createDataFrame(rows, schema_of("shop_orders"))).collect()}
+    # the last month with orders is April 2023, so only offsets up to it are observed
+    assert got == {(d(2023, 1, 1), 1): (2, 1, 0.5), (d(2023, 1, 1), 3): (2, 1, 0.5),
+                   (d(2023, 3, 1), 1): (1, 1, 1.0)}
