@@ -63,6 +63,7 @@ DASHBOARDS = [
     (pr.run_financial_summary, pr.FINANCIAL_SUMMARY_SQL),
     (pr.run_seasonal_sales, pr.SEASONAL_SALES_SQL),
     (pr.run_quarterly_trend, pr.QUARTERLY_TREND_SQL),
+    (pr.run_channel_mix, pr.CHANNEL_MIX_SQL),
     (pr.run_product_performance, pr.PRODUCT_PERFORMANCE_SQL),
     (pr.run_category_priority_sales, pr.CATEGORY_PRIORITY_SALES_SQL),
     (pr.run_regional_profitability, pr.REGIONAL_PROFITABILITY_SQL),
