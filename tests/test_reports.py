@@ -73,6 +73,7 @@ DASHBOARDS = [
     (pr.run_segment_shipping_profit, pr.SEGMENT_SHIPPING_PROFIT_SQL),
     (pr.run_seller_performance, pr.SELLER_PERFORMANCE_SQL),
     (pr.run_shipping_cost, pr.SHIPPING_COST_SQL),
+    (pr.run_shipping_delay, pr.SHIPPING_DELAY_SQL),
 ]
 
 
@@ -100,3 +101,20 @@ def test_retention_counts_customers_once_and_stops_at_last_month(spark):
     # the last month with orders is April 2023, so only offsets up to it are observed
     assert got == {(d(2023, 1, 1), 1): (2, 1, 0.5), (d(2023, 1, 1), 3): (2, 1, 0.5),
                    (d(2023, 3, 1), 1): (1, 1, 1.0)}
+
+
+def test_shipping_delay_uses_latest_load(spark):
+    import datetime as dt
+    from quarry.sources.tables import schema_of
+    d, t = dt.date, dt.datetime
+
+    def order(oid, shipped, loaded, via=1):
+        return (oid, "A", 1, d(2023, 5, 1), d(2023, 5, 10), shipped, via, 1.0, "Bern", "Swiss",
+                "Low", loaded)
+
+    rows = [order(1, None, t(2023, 5, 1)), order(1, d(2023, 5, 4), t(2023, 5, 4)),
+            order(2, d(2023, 5, 12), t(2023, 5, 12)), order(2, d(2023, 5, 12), t(2023, 5, 12)),
+            order(3, None, t(2023, 5, 2))]
+    (row,) = pr.shipping_delay(spark.createDataFrame(rows, schema_of("shop_orders"))).collect()
+    assert (row.orders, row.shipped, row.late_orders) == (3, 2, 1)
+    assert row.avg_days_to_ship == 7.0 and row.late_share == 0.5
