@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.frames import read_table, with_fields
+from quarry.llm.words import blocks
 
 #: The split pattern of byte-level BPE vocabularies with 50,257 entries.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.json"
 #: Encoded pieces and chunks kept between batches; the memory is emptied when it is full.
 MEMORY = 1_500_000
+#: Text encoded together; a single longer text is encoded alone.
+BATCH_BYTES = 32 << 20
 
 
 def byte_characters() -> dict[str, int]:
@@ -51,7 +54,7 @@ class PairIndex:
         return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.order[at], -1)
 
     def apply(self, symbols: np.ndarray) -> np.ndarray:
-        """Merge all symbols as far as the ranks go; -1 separates the pieces.
+        """Merge all symbols as far as the ranks go; -1 stands before, between and after the pieces.
 
         Merged symbols stand at the first position of their pair; -2 marks the others.
         """
@@ -130,13 +133,13 @@ class Tokenizer:
     def learn(self, pieces: list[str]) -> None:
         """Encode distinct new pieces together and remember their ids."""
         coded = [p.encode() for p in pieces]
-        data = np.frombuffer(b"\0".join([*coded, b""]), np.uint8)
+        data = np.frombuffer(b"\0".join([b"", *coded, b""]), np.uint8)
         symbols = self.byte_ids[data]
-        ends = np.cumsum([len(c) + 1 for c in coded]) - 1
-        symbols[ends] = -1
+        ends = np.cumsum([len(c) + 1 for c in coded])
+        symbols[0] = symbols[ends] = -1
         merged = self.index.apply(symbols)
         kept = merged >= 0
-        sizes = np.diff(np.r_[0, np.cumsum(kept)[ends]])
+        sizes = np.diff(np.cumsum(kept)[np.r_[0, ends]])
         packed, at = merged[kept].astype("<u4").tobytes(), 0
         for piece, size in zip(pieces, (sizes * 4).tolist()):
             self.known[piece] = packed[at:at + size]
@@ -179,17 +182,6 @@ def tokenizer(path: str) -> Tokenizer:
     return Tokenizer(path)
 
 
-def text_runs(texts: pa.Array, most: int = 16 << 20):
-    """Slices of a text column with about ``most`` bytes each, at least one row long."""
-    start = total = 0
-    for i, size in enumerate(pa.compute.binary_length(texts).fill_null(0).to_pylist()):
-        if total and total + size > most:
-            yield texts[start:i]
-            start, total = i, 0
-        total += size
-    yield texts[start:]
-
-
 def vocabulary_path(path: str | None = None) -> str:
     """The given tokenizer file, else the 50k byte-level one in the folder TOKENIZER_DIR names."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -205,8 +197,8 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
     path = vocabulary_path(path)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([x for part in text_runs(texts) for x in tokenizer(path).encode(part.to_pylist())],
-                        pa.binary())
+        parts = (texts[start:end].to_pylist() for start, end in blocks(texts, BATCH_BYTES))
+        return pa.array([ids for part in parts for ids in tokenizer(path).encode(part)], pa.binary())
 
     made = F.struct(F.arrow_udf(encode, "binary")(docs["text"]).alias("ids"))
     return with_fields(docs, made, ["ids"])

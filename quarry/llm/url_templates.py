@@ -17,7 +17,7 @@ from quarry.llm.frames import read_table
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
          "com/fr/": "allow", "com/de/": "block"}
 #: A segment stays literal with so many pages and such a share of the pages of its host.
-LITERAL_PAGES, LITERAL_SHARE = 3, 0.02
+LITERAL_PAGES, LITERAL_SHARE = 5, 0.02
 #: Standard errors by which the accepted shares of two branches must differ to stay apart.
 APART = 2.0
 #: Labelled pages that a template's prior weighs as much as.
