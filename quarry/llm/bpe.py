@@ -25,10 +25,10 @@ from quarry.llm.words import blocks
 #: The split pattern of byte-level BPE vocabularies with 50,257 entries.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.json"
-#: Encoded pieces and chunks kept between batches; the memory is emptied when it is full.
-MEMORY = 1_500_000
+#: Encoded chunks kept between batches; the memory is emptied when it is full.
+MEMORY = 500_000
 #: Text encoded together; a single longer text is encoded alone.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 12 << 20
 
 
 def byte_characters() -> dict[str, int]:
@@ -62,6 +62,7 @@ class PairIndex:
         after, before = np.arange(1, count + 1), np.arange(-1, count - 1)
         places: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
+        merged = np.zeros(count, bool)  # positions of the merges being applied
 
         def enter(left: np.ndarray) -> None:
             rank = self.ranks(symbols[left], symbols[after[left]])
@@ -78,14 +79,14 @@ class PairIndex:
         enter(np.flatnonzero((symbols[:-1] >= 0) & (symbols[1:] >= 0)))
         while active:
             rank = heapq.heappop(active)
-            parts = places.pop(rank)
-            left = parts[0] if len(parts) == 1 else np.unique(np.concatenate(parts))
+            left = np.concatenate(places.pop(rank))
             left = left[symbols[left] >= 0]
             left = left[self.ranks(symbols[left], symbols[after[left]]) == rank]
             if not len(left):
                 continue
             if len(left) > 1 and symbols[left[0]] == symbols[after[left[0]]]:
                 # Of overlapping pairs, as in "aaa", every second one is taken from the left.
+                left = np.sort(left)
                 first = np.r_[True, after[left[:-1]] != left[1:]]
                 run = np.maximum.accumulate(np.where(first, np.arange(len(left)), 0))
                 left = left[(np.arange(len(left)) - run) % 2 == 0]
@@ -93,7 +94,10 @@ class PairIndex:
             symbols[left], symbols[right] = self.made[rank], -2
             after[left] = after[right]
             before[after[left]] = left
-            enter(np.unique(np.concatenate([before[left], left])))
+            ahead = before[left]
+            merged[left] = True
+            enter(np.concatenate([left, ahead[~merged[ahead]]]))
+            merged[left] = False
         return symbols
 
 
@@ -120,55 +124,51 @@ class Tokenizer:
         self.special = {t: np.uint32(n).tobytes() for t, n in special.items()}
         self.stops = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
         self.split = regex.compile(PATTERN).findall
-        self.known: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = dict(self.special)
 
-    def pieces(self, text: str) -> list[str]:
-        """The pieces of a text in order; special tokens are pieces of their own."""
-        if not any(s in text for s in self.special):
+    def chunks(self, text: str) -> list[str]:
+        """Parts of a text that encode alike alone and in place.
+
+        A space before another character always begins a piece, so a text is cut there, which is
+        much faster than the full pattern. Where spaces repeat or special tokens occur, the
+        parts are the pieces themselves.
+        """
+        if any(s in text for s in self.special):
+            parts = self.stops.split(text)
+            return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else self.split(part))]
+        if "  " in text or "\0" in text:
             return self.split(text)
-        parts = self.stops.split(text)
-        return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else self.split(part))]
+        return text.replace(" ", "\0 ").split("\0")
 
-    def learn(self, pieces: list[str]) -> None:
-        """Encode distinct new pieces together and remember their ids."""
-        coded = [p.encode() for p in pieces]
+    def learn(self, chunks: list[str]) -> None:
+        """Encode distinct new chunks together and remember their ids."""
+        split = [self.split(chunk) for chunk in chunks]
+        coded = [piece.encode() for pieces in split for piece in pieces]
         data = np.frombuffer(b"\0".join([b"", *coded, b""]), np.uint8)
         symbols = self.byte_ids[data]
-        ends = np.cumsum([len(c) + 1 for c in coded])
+        ends = np.cumsum(np.fromiter(map(len, coded), int, len(coded)) + 1)
         symbols[0] = symbols[ends] = -1
+        last = np.cumsum(np.fromiter(map(len, split), int, len(split)))
         merged = self.index.apply(symbols)
         kept = merged >= 0
-        sizes = np.diff(np.cumsum(kept)[np.r_[0, ends]])
+        stops = 4 * np.cumsum(kept)[np.r_[0, ends][last]]
         packed, at = merged[kept].astype("<u4").tobytes(), 0
-        for piece, size in zip(pieces, (sizes * 4).tolist()):
-            self.known[piece] = packed[at:at + size]
-            at += size
-
-    def chunks(self, text: str) -> list[str]:
-        """Parts of a text that encode alike alone and in place; all but the first follow a space.
-
-        A space before another character always begins a piece, unless spaces repeat.
-        """
-        if "  " in text or any(s in text for s in self.special):
-            return [text]
-        return text.split(" ")
+        for chunk, stop in zip(chunks, stops.tolist()):
+            self.known[chunk] = packed[at:stop]
+            at = stop
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) + len(self.spaced) > MEMORY or not self.known:
-            self.known, self.spaced = dict(self.special), {}
-        split = [self.chunks(t or "") for t in texts]
-        firsts = [self.pieces(chunks[0]) for chunks in split]
-        later = set().union(*(chunks[1:] for chunks in split)).difference(self.spaced)
-        cut = {chunk: self.pieces(" " + chunk) for chunk in later}
-        new = set().union(*firsts, *cut.values()).difference(self.known)
+        if len(self.known) > MEMORY:
+            self.known = dict(self.special)
+        new: set[str] = set()
+        for text in texts:
+            new.update(self.chunks(text or ""))
+        new.difference_update(self.known)
         if new:
-            self.learn(sorted(new))
-        known = self.known.__getitem__
-        self.spaced.update((chunk, b"".join(map(known, pieces))) for chunk, pieces in cut.items())
-        return [b"".join([*map(known, first), *map(self.spaced.__getitem__, chunks[1:])])
-                for first, chunks in zip(firsts, split)]
+            self.learn(list(new))
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, self.chunks(text or ""))) for text in texts]
 
     def decode(self, packed: bytes | None) -> str:
         """The text of packed ids; bytes that aren't valid UTF-8 become replacement characters."""
