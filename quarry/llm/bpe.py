@@ -26,9 +26,9 @@ from quarry.llm.words import blocks
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.json"
 #: Encoded chunks kept between batches; the memory is emptied when it is full.
-MEMORY = 500_000
+MEMORY = 600_000
 #: Text encoded together; a single longer text is encoded alone.
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 24 << 20
 
 
 def byte_characters() -> dict[str, int]:
@@ -44,6 +44,7 @@ class PairIndex:
     def __init__(self, pairs: np.ndarray, made: np.ndarray, size: int):
         keys = pairs[:, 0] * size + pairs[:, 1]
         self.size, self.made = size, made
+        self.compact = np.uint16 if len(made) < 1 << 16 else np.int64  # short integers sort faster
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
 
@@ -67,7 +68,7 @@ class PairIndex:
         def enter(left: np.ndarray) -> None:
             rank = self.ranks(symbols[left], symbols[after[left]])
             left, rank = left[rank >= 0], rank[rank >= 0]
-            order = np.argsort(rank, kind="stable")
+            order = np.argsort(rank.astype(self.compact), kind="stable")
             left, rank = left[order], rank[order]
             cuts = np.flatnonzero(np.diff(rank)) + 1
             for value, part in zip(rank[np.r_[0, cuts]].tolist() if len(rank) else [], np.split(left, cuts)):
@@ -138,11 +139,12 @@ class Tokenizer:
             return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else self.split(part))]
         if "  " in text or "\0" in text:
             return self.split(text)
-        return text.replace(" ", "\0 ").split("\0")
+        return text.replace(" ", "\0 ").split("\0") if text else []
 
     def learn(self, chunks: list[str]) -> None:
         """Encode distinct new chunks together and remember their ids."""
-        split = [self.split(chunk) for chunk in chunks]
+        # Most chunks are a space and letters, which is one piece.
+        split = [[chunk] if chunk[:1] == " " and chunk[1:].isalpha() else self.split(chunk) for chunk in chunks]
         coded = [piece.encode() for pieces in split for piece in pieces]
         data = np.frombuffer(b"\0".join([b"", *coded, b""]), np.uint8)
         symbols = self.byte_ids[data]

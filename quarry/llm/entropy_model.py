@@ -15,12 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.llm.frames import read_table
 from quarry.llm.words import BYTE_VALUES, U64, blocks, mix, span_hashes, text_buffers, word_spans
+from quarry.session import checkpoint_dir
 
 CLASSES = 16
 #: Hash buckets of each of the four features.
@@ -65,7 +66,7 @@ def context(tokens: Tokens) -> np.ndarray:
         earlier[step:] = tokens.words[:-step] if count > step else 0
         back.append(np.where(place >= step, earlier, U64(0)))
     values = [back[0], back[0] * U64(3) + back[1], back[1], back[2]]
-    return np.stack([(mix(v) % U64(BUCKETS)).astype(np.int32) + i * BUCKETS for i, v in enumerate(values)])
+    return np.stack([(mix(v) % U64(BUCKETS)).astype(np.int64) + i * BUCKETS for i, v in enumerate(values)])
 
 
 def class_chances(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -86,9 +87,10 @@ def improve(weights: np.ndarray, seen: np.ndarray, tokens: Tokens, rate: float)
         classes = tokens.classes[start:start + STEP_TOKENS]
         error = -class_chances(weights, part)
         error[np.arange(len(classes)), classes] += 1
+        error = np.ascontiguousarray(error.T, float)
+        step = np.concatenate([[np.bincount(slot - i * BUCKETS, error[c], BUCKETS) for c in range(CLASSES)]
+                               for i, slot in enumerate(part)], axis=1).T
         count = np.bincount(part.ravel(), minlength=len(weights))
-        step = np.stack([np.bincount(part.ravel(), np.tile(error[:, c], FEATURES), len(weights))
-                         for c in range(CLASSES)], axis=1)
         weights += (rate * step / (count + 20.0)[:, None]).astype(np.float32)
         seen += count
 
@@ -123,19 +125,23 @@ def train_classes(texts: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     return weights
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """For every block, its distinct words with their class and their count in all training texts."""
-    def count(group: pa.Table) -> pa.Table:
-        tokens = read_tokens(group["text"])
-        learned = np.repeat(~group["__held"].to_numpy(), np.diff(tokens.rows))
-        word, first, code = np.unique(tokens.words, return_index=True, return_inverse=True)
-        own = np.bincount(code, weights=learned, minlength=len(word)).astype(np.int64)
-        return pa.table({"__block": pa.array(np.full(len(word), group["__block"][0].as_py(), np.int32)),
-                         "word": word.view(np.int64), "class": tokens.classes[first], "own": own})
+def word_counts(texts: DataFrame) -> DataFrame:
+    """The class and the exact number of occurrences of every word of the texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in blocks(batch["text"], BLOCK_BYTES):
+                tokens = read_tokens(batch["text"][start:end])
+                word, first, own = np.unique(tokens.words, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"word": word.view(np.int64), "class": tokens.classes[first], "own": own})
 
-    found = (docs.select("__block", "__held", "text").groupBy("__block")
-             .applyInArrow(count, "__block int, word long, class int, own long"))
-    return found.withColumn("count", F.sum("own").over(Window.partitionBy("word"))).drop("own")
+    found = texts.select("text").mapInArrow(count, "word long, class int, own long")
+    return found.groupBy("word").agg(F.first("class").alias("class"), F.sum("own").alias("count"))
+
+
+def block_words(group: pa.Table) -> pa.Table:
+    """The distinct words of one block of texts."""
+    word = np.unique(np.concatenate([read_tokens(group["text"]).words, np.zeros(0, U64)]))
+    return pa.table({"__block": np.full(len(word), group["__block"][0].as_py(), np.int32), "word": word.view(np.int64)})
 
 
 def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -150,13 +156,16 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     docs = docs.select(*[docs[c] for c in docs.columns if c.lower() not in added],
                        F.coalesce(held_out, F.lit(False)).alias("__held"))
+    checkpoint_dir(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // BLOCK_BYTES
     placed = docs.withColumn("__block", F.pmod(F.xxhash64(*docs.columns), F.lit(parts)).cast("int"))
     weights = docs.sparkSession.sparkContext.broadcast(train_classes(docs.where(~F.col("__held"))))
-    words = word_counts(placed)
-    of_class = (words.groupBy("class", "word").agg(F.first("count").alias("n")).where("n > 0")
-                .groupBy("class").agg(F.sum("n"), F.count("*")).collect())
+    counts = word_counts(docs.where(~F.col("__held"))).checkpoint()
+    of_class = counts.groupBy("class").agg(F.sum("count"), F.count("*")).collect()
+    # Both uses of the placed texts share one shuffle.
+    words = (placed.groupBy("__block").applyInArrow(block_words, "__block int, word long")
+             .join(counts.select("word", "count"), "word"))
     tokens_of, types_of = np.zeros(CLASSES), np.zeros(CLASSES)
     for number, tokens, types in of_class:
         tokens_of[number], types_of[number] = tokens, types
@@ -165,10 +174,11 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         tokens = read_tokens(texts["text"])
-        word = known["word"].to_numpy().view(U64)
+        word, number = known["word"].to_numpy().view(U64), known["count"].to_numpy()
         order = np.argsort(word)
-        at = order[np.searchsorted(word, tokens.words, sorter=order)]
-        count = known["count"].to_numpy()[at]
+        word, number = np.append(word[order], U64(0)), np.append(number[order], 0)
+        at = np.searchsorted(word[:-1], tokens.words)
+        count = np.where(word[at] == tokens.words, number[at], 0)
         found = context(tokens)
         chance = np.empty(len(count))
         for start in range(0, len(count), STEP_TOKENS):
