@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.llm.frames import read_table
+from quarry.llm.frames import in_blocks, read_table
 from quarry.llm.words import BYTE_VALUES, U64, blocks, mix, span_hashes, text_buffers, word_spans
 from quarry.session import checkpoint_dir
 
@@ -157,9 +157,7 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
     docs = docs.select(*[docs[c] for c in docs.columns if c.lower() not in added],
                        F.coalesce(held_out, F.lit(False)).alias("__held"))
     checkpoint_dir(docs.sparkSession)
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // BLOCK_BYTES
-    placed = docs.withColumn("__block", F.pmod(F.xxhash64(*docs.columns), F.lit(parts)).cast("int"))
+    placed = in_blocks(docs, BLOCK_BYTES)
     weights = docs.sparkSession.sparkContext.broadcast(train_classes(docs.where(~F.col("__held"))))
     counts = word_counts(docs.where(~F.col("__held"))).checkpoint()
     of_class = counts.groupBy("class").agg(F.sum("count"), F.count("*")).collect()

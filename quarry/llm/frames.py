@@ -26,3 +26,13 @@ def with_fields(df: DataFrame, struct: Column, names: list[str]) -> DataFrame:
 def word_count(text: Column) -> Column:
     """Number of words of a text; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """Add ``__block``: documents dealt evenly into blocks of about ``block_bytes`` of text.
+
+    The block follows from the row's content, so a task that runs again deals its rows alike.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64(*docs.columns), F.lit(1 + size // block_bytes))
+    return docs.withColumn("__block", block.cast("int"))

@@ -135,3 +135,10 @@ def sums_by_row(flags: np.ndarray, rows: np.ndarray) -> np.ndarray:
     total = np.zeros(len(flags) + 1, np.int64)
     np.cumsum(flags, out=total[1:])
     return total[rows[1:]] - total[rows[:-1]]
+
+
+def range_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each given range of words; equal ranges of equal words have equal hashes."""
+    sums = np.zeros(len(words) + 1, U64)
+    np.cumsum(words * powers(BASE, len(words)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(words) + 1)[starts] + (ends - starts).astype(U64))
