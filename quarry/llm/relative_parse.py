@@ -78,13 +78,14 @@ def table_of(block: pa.ChunkedArray, **columns: np.ndarray) -> pa.Table:
                     | {k: v.view(np.int64) if v.dtype == U64 else v for k, v in columns.items()})
 
 
-def remove_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
+def remove_repeats(docs: DataFrame, span: int = SPAN, keep_layout: bool = False) -> DataFrame:
     """Replace ``text`` by ``kept_text`` and count what repeated passages take away.
 
     A word goes if it lies in a run of ``span`` words that also starts anywhere else, in the
     same text or another; every copy goes, the first included. ``kept_text`` has the other words
-    joined by single spaces; ``n_words`` and ``n_removed`` count words. Null and empty texts have
-    no words. Repeated rows are copies of each other. Columns with the added names are replaced.
+    joined by single spaces; with ``keep_layout``, a text that loses nothing stays as it is.
+    ``n_words`` and ``n_removed`` count words. Null and empty texts have no words. Repeated rows are
+    copies of each other. Columns with the added names are replaced.
     """
     added = {"n_words", "n_removed", "kept_text"}
     placed = in_blocks(docs.select(*[docs[c] for c in docs.columns if c.lower() not in added]), BLOCK_BYTES)
@@ -121,12 +122,15 @@ def remove_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
         gone = np.cumsum(change[:-1]) > 0
         texts_kept, raw = [], data.tobytes()
         removed = np.add.reduceat(np.append(gone, False), rows[:-1]) * (np.diff(rows) > 0)
-        for start, end in zip(rows[:-1].tolist(), rows[1:].tolist()):
+        for number, (start, end) in enumerate(zip(rows[:-1].tolist(), rows[1:].tolist())):
+            if keep_layout and not removed[number]:
+                texts_kept.append(texts["text"][number].as_py())
+                continue
             left = start + np.flatnonzero(~gone[start:end])
-            texts_kept.append(b" ".join([raw[a:b] for a, b in zip(starts[left].tolist(), ends[left].tolist())]))
+            texts_kept.append(b" ".join([raw[a:b] for a, b in zip(starts[left].tolist(), ends[left].tolist())]).decode())
         made = {f.name: texts[f.name] for f in kept}
         return pa.table(made | {"n_words": np.diff(rows), "n_removed": removed.astype(np.int64),
-                                "kept_text": pa.array(texts_kept, pa.binary()).cast(pa.string())})
+                                "kept_text": pa.array(texts_kept, pa.string())})
 
     blocks = placed.groupBy("__block")
     phrases = blocks.applyInArrow(index, "__block int, anchor long, phrase long, times long")

@@ -43,6 +43,13 @@ def test_passages_across_and_within_texts(spark, monkeypatch):
     check(docs, 35)
 
 
+def test_untouched_texts_keep_their_layout(spark):
+    same = prose(3, 50)
+    docs = documents(spark, [(1, "a  b\n\nc ", "x"), (2, f"one\n {same}", "x"), (3, f"{same}\ntwo ", "x"), (4, None, "x")])
+    rows = relative_parse.remove_repeats(docs, keep_layout=True).collect()
+    assert {r["doc_id"]: r["kept_text"] for r in rows} == {1: "a  b\n\nc ", 2: "one", 3: "two", 4: None}
+
+
 def test_odd_rows_and_short_spans(spark):
     check(odd_documents(spark), 35)
     few = documents(spark, [(i, " ".join(random.Random(i).choices("abc", k=i % 23)), "a") for i in range(120)])
