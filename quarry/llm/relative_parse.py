@@ -25,7 +25,7 @@ from quarry.llm.words import (U64, range_hashes, row_numbers, span_hashes, text_
 SPAN = 35
 GROUP = 8
 #: Text of a block, which one task holds at a time.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 
 
 class Phrases(NamedTuple):

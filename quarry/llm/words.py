@@ -17,7 +17,8 @@ BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 MIX = U64(0xD6E8FEB86659FD93)
 #: Bytes of text handled at once; a single longer text forms a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+PIECE_BYTES = 1 << 18
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -87,12 +88,23 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 lower: bool = False) -> np.ndarray:
-    """One hash per byte range; equal byte strings have equal hashes in every process."""
-    values = (LOWER_VALUES if lower else BYTE_VALUES)[data]
-    values *= powers(BASE, len(data))
-    sums = np.zeros(len(data) + 1, U64)
-    np.cumsum(values, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(data) + 1)[starts])
+    """One hash per byte range; equal byte strings have equal hashes in every process.
+
+    Ranges are in order and don't overlap. They are hashed a piece of text at a time, so that
+    the sums over its bytes stay small.
+    """
+    table, out, at = LOWER_VALUES if lower else BYTE_VALUES, np.empty(len(starts), U64), 0
+    while at < len(starts):
+        stop = max(at + 1, int(np.searchsorted(starts, starts[at] + PIECE_BYTES)))
+        low, high = starts[at], ends[stop - 1]
+        values = table[data[low:high]]
+        values *= powers(BASE, len(values))
+        sums = np.zeros(len(values) + 1, U64)
+        np.cumsum(values, out=sums[1:])
+        first, last = starts[at:stop] - low, ends[at:stop] - low
+        out[at:stop] = mix((sums[last] - sums[first]) * powers(BASE_INVERSE, len(sums))[first])
+        at = stop
+    return out
 
 
 def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
