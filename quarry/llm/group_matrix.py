@@ -1,15 +1,15 @@
 """Exact Jaccard join on word shingles with a token-group matrix.
 
-Texts that look alike are partitioned into small groups, and the matrix holds the union of
-the shingles of each group. The share of a text's shingles found in that union bounds its
-similarity with every member, so only groups that reach the threshold are opened and their
-members compared.
+Similar texts are partitioned into groups of like size, and the matrix tells which group holds
+which shingles. How many shingles of a text its column holds bounds the text's similarity with
+every member, so only groups that reach the threshold are opened and their members compared.
+A group whose members are all connected with the text already is passed over, so a large
+family of near copies costs about one comparison per text.
 
 Texts meet through cells. The shingles of a text are dealt by hash range into somewhat more
 parts than two linked texts of its size can have differences, so that two linked texts agree
-on a whole part. Each text first joins the text it shares most parts with; linked ones form the
-groups. Only texts and groups that share a part without being connected yet are left for the
-matrix, so a large family of near copies costs about one comparison per text.
+on a whole part. Each text joins the text it shares most parts with, which gives families.
+Large families are split into batches, and batches that share a cell are also searched together.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ from quarry.llm.words import (U64, blocks, mix, range_hashes, row_numbers, span_
 from quarry.operators.joins import broadcast_if_small
 from quarry.session import checkpoint_dir
 
-#: Texts in a group at most, on average.
-GROUP = 64
+#: Texts in a group.
+GROUP = 32
+#: Text in a batch of a family, and of all batches that are sent to a task together.
+BATCH_BYTES, BLOCK_BYTES = 1 << 20, 4 << 20
 #: Text hashes sent to all executors at most (16 bytes each); above, Spark shuffles.
 BROADCAST_ROWS = 1_000_000
 
@@ -111,53 +113,50 @@ def shared_cells(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return (texts.mapInArrow(emit, "cell long, key long").withColumn("pivot", pivot).where("key != pivot"))
 
 
-def common(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """How many tokens the first, second, ... set of both columns have in common."""
-    tokens, owner = in_order(*[np.concatenate(x) for x in zip((one[0], row_numbers(one[1])), (other[0], row_numbers(other[1])))])
-    same = (tokens[1:] == tokens[:-1]) & (owner[1:] == owner[:-1])
-    return np.bincount(owner[1:][same], minlength=len(one[1]) - 1)
-
-
-def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough."""
-    def compare(one: pa.Array, other: pa.Array) -> pa.Array:
-        made = [np.zeros(0, bool)]
-        for start, end in blocks(one):
-            sets = [shingle_sets(x[start:end], words) for x in (one, other)]
-            both = common(*sets)
-            union = np.diff(sets[0][1]) + np.diff(sets[1][1]) - both
-            made.append((both > 0) & (100 * both >= percent * union))
-        return pa.array(np.concatenate(made))
-
-    one, other = (texts.select(F.col("key").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
-    alike = F.arrow_udf(compare, "boolean")("text_a", "text_b")
-    return pairs.join(one, "a").join(other, "b").where(alike).select("a", "b")
-
-
-def group_unions(members: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """The matrix: for every group, the union of its members' shingles as packed hashes."""
-    def unite(group: pa.Table) -> pa.Table:
-        tokens, _ = shingle_sets(group["text"], words)
-        return pa.table({"group": group["group"][:1], "tokens": pa.array([np.unique(tokens).tobytes()], pa.binary())})
-
-    return members.join(texts, "key").select("group", "text").groupBy("group").applyInArrow(unite, "group long, tokens binary")
-
-
-def qualifying(asked: DataFrame, texts: DataFrame, unions: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, group) in which the group's union holds enough of the text's shingles for a link."""
-    def reaches(text: pa.Array, union: pa.Array) -> pa.Array:
-        made = [np.zeros(0, bool)]
-        for start, end in blocks(text):
-            sets = shingle_sets(text[start:end], words)
-            packed = union[start:end].to_pylist()
-            offsets = np.cumsum([0, *[len(x) // 8 for x in packed]])
-            both = common(sets, (np.frombuffer(b"".join(packed), U64), offsets))
-            made.append(100 * both >= percent * np.diff(sets[1]))
-        return pa.array(np.concatenate(made))
-
-    bound = F.arrow_udf(reaches, "boolean")("text", "tokens")
-    return (asked.join(texts.withColumnRenamed("key", "a"), "a").join(unions, "group")
-            .where(bound).select("a", "group"))
+def group_links(tokens: np.ndarray, rows: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all texts connected by similarity, found through a token-group matrix."""
+    size, owner = np.diff(rows), row_numbers(rows)
+    order = np.argsort(size, kind="stable")
+    number = np.empty(len(size), int)
+    number[order] = np.arange(len(size)) // GROUP
+    least, groups = size[order[::GROUP]], -(-len(size) // GROUP)
+    known, token = np.unique(tokens, return_inverse=True)
+    matrix = np.unique(token * groups + number[owner])  # the filled fields, row by row
+    held, starts = matrix % groups, np.searchsorted(matrix, np.arange(len(known) + 1) * groups)
+    inside, label, links = np.zeros(len(known), bool), np.arange(len(size)), []
+    for text in range(len(size)):
+        own = token[rows[text]:rows[text + 1]]
+        width = starts[own + 1] - starts[own]
+        fields = np.repeat(starts[own] - np.cumsum(width) + width, width) + np.arange(width.sum())
+        overlap = np.bincount(held[fields], minlength=groups)
+        inside[own] = True
+        for group in np.flatnonzero((100 + percent) * overlap >= percent * (size[text] + least)).tolist():
+            for other in order[group * GROUP:(group + 1) * GROUP].tolist():
+                if label[other] == label[text]:
+                    continue
+                both = np.count_nonzero(inside[token[rows[other]:rows[other + 1]]])
+                if both and 100 * both >= percent * (size[text] + size[other] - both):
+                    links.append((text, other))
+                    label[label == label[other]] = label[text]
+        inside[own] = False
+    return links
+
+
+def batch_links(placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) within every batch, from rows (block, batch, key, text)."""
+    def search(table: pa.Table) -> pa.Table:
+        table = table.sort_by("batch")
+        tokens, rows = shingle_sets(table["text"], words)
+        key, batch = table["key"].to_numpy(), table["batch"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(batch)) + 1).tolist(), len(batch)]
+        found = [np.zeros((0, 2), int)]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            links = group_links(tokens[rows[start]:rows[end]], rows[start:end + 1] - rows[start], percent)
+            found.append(start + np.array(links, int).reshape(-1, 2))
+        ends = key[np.concatenate(found)]
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    return placed.groupBy("block").applyInArrow(search, "a long, b long")
 
 
 def similar_texts(texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -169,29 +168,25 @@ def similar_texts(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     votes = shared.groupBy("key", "pivot").count()
     leaders = votes.groupBy("key").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
-    links = linked(leaders.withColumnRenamed("key", "a"), met, words, percent).checkpoint()
-    family = components(links)
-
-    members = (met.select("key").join(family, "key", "left")
-               .withColumn("component", F.coalesce("component", "key")))
-    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
-    slot = F.pmod(F.xxhash64("key"), F.ceil(F.col("size") / GROUP))
-    members = (members.join(sizes, "component")
-               .select("key", "component", "size", F.xxhash64("component", slot).alias("group")).checkpoint())
-
-    of_key, of_pivot = (members.select(F.col("key").alias(k), F.col("component").alias(f"of_{k}")) for k in ("key", "pivot"))
-    apart = shared.join(of_key, "key").join(of_pivot, "pivot").where("of_key != of_pivot").select("cell").distinct()
-    left = shared.join(apart, "cell")
-    left = left.select("cell", "key").union(left.select("cell", "pivot")).distinct().join(members, "key")
-    # The smaller class asks, so a large family is met by its groups.
-    asking = left.select("cell", F.col("key").alias("a"), F.struct("size", "component").alias("asks"))
-    asked = left.select("cell", "group", F.struct("size", "component").alias("asked")).distinct()
-    asked = asking.join(asked, "cell").where("asks < asked").select("a", "group").distinct().checkpoint()
-    needed = members.join(asked.select("group").distinct(), "group", "left_semi").select("key", "group")
-    opened = qualifying(asked, met, group_unions(needed, met, words), words, percent)
-    pairs = opened.join(needed.withColumnRenamed("key", "b"), "group").select("a", "b")
-    more = linked(pairs, met, words, percent)
-    return components(links.unionByName(more))
+    family = F.coalesce("component", "key").alias("family")
+    members = (met.select("key", F.octet_length("text").alias("bytes"))
+               .join(components(leaders.withColumnRenamed("key", "a")), "key", "left").select("key", "bytes", family))
+    slots = members.groupBy("family").agg(F.ceil(F.sum("bytes") / BATCH_BYTES).alias("slots"))
+    batch = F.xxhash64("family", F.pmod(F.xxhash64("key"), F.greatest("slots", F.lit(1))))
+    members = members.join(slots, "family").select("key", batch.alias("batch"), "bytes").checkpoint()
+
+    of_key, of_pivot = (members.select(F.col("key").alias(k), F.col("batch").alias(f"of_{k}")) for k in ("key", "pivot"))
+    across = shared.join(of_key, "key").join(of_pivot, "pivot").where("of_key != of_pivot")
+    across = across.select("cell", F.explode(F.array("of_key", "of_pivot")).alias("batch")).distinct()
+    pairs = (across.join(across.withColumnRenamed("batch", "other"), "cell").where("batch < other")
+             .select("batch", "other").distinct())
+    together = F.xxhash64("batch", "other")
+    searched = (pairs.select(F.explode(F.array("batch", "other")).alias("batch"), together.alias("together"))
+                .unionByName(members.select("batch", F.col("batch").alias("together")).distinct()))
+    placed = members.join(searched, "batch").select("key", "bytes", F.col("together").alias("batch")).checkpoint()
+    blocks_needed = 1 + (placed.agg(F.sum("bytes")).first()[0] or 0) // BLOCK_BYTES
+    block = F.pmod("batch", F.lit(blocks_needed)).alias("block")
+    return components(batch_links(placed.join(met, "key").select(block, "batch", "key", "text"), words, percent))
 
 
 def with_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

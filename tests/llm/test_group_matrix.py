@@ -38,7 +38,10 @@ def edited(text: str, rng: random.Random, changes: int) -> str:
 
 
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
-def test_classes_equal_those_of_all_pairs(spark, words, percent):
+@pytest.mark.parametrize("batch_bytes", [1 << 20, 3000])
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, words, percent, batch_bytes):
+    monkeypatch.setattr(group_matrix, "BATCH_BYTES", batch_bytes)
+    monkeypatch.setattr(group_matrix, "GROUP", 4)
     rng = random.Random(words)
     passage = prose(77, 60)
     texts = [prose(i, rng.choice([1, 2, 4, 9, 30, 120])) for i in range(150)]
