@@ -40,18 +40,16 @@ def fill_calendar_gaps(df: DataFrame, keys: list[str], date: str, value: str) ->
     Missing days get ``filled = true`` and the value of the nearest earlier
     day, or of the nearest later day when there is none.
     """
-    bounds = df.groupBy(*keys).agg(F.min(date).alias("_first"), F.max(date).alias("_last"))
-    spine = bounds.select(*keys, F.explode(F.sequence("_first", "_last")).alias(date))
-    seen = df.select(*keys, date, value, F.lit(False).alias("filled"))
-    full = spine.join(seen, [*keys, date], "left")
-    back = (Window.partitionBy(*keys).orderBy(date)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ahead = (Window.partitionBy(*keys).orderBy(date)
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    carried = F.coalesce(F.last(value, ignorenulls=True).over(back),
-                         F.first(value, ignorenulls=True).over(ahead))
-    return full.select(*keys, date, F.coalesce(F.col(value), carried).alias(value),
-                       F.coalesce(F.col("filled"), F.lit(True)).alias("filled"))
+    order = Window.partitionBy(*keys).orderBy(date)
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = F.coalesce(F.last(value, ignorenulls=True).over(so_far),
+                         F.first(value, ignorenulls=True).over(whole))
+    last_day = F.coalesce(F.greatest(date, F.date_sub(F.lead(date).over(order), 1)), F.col(date))
+    runs = df.select(*keys, F.col(date).alias("_seen"), carried.alias(value),
+                     F.sequence(F.col(date), last_day).alias("_days"))
+    return (runs.select(*keys, "_seen", value, F.explode("_days").alias(date))
+            .select(*keys, date, value, (F.col(date) != F.col("_seen")).alias("filled")))
 
 
 # ------------------------------------------------------------------------------ designs (NumPy)

@@ -139,3 +139,16 @@ def test_forecast_covers_every_request(spark, sf_small):
     asks = Tables(spark, sf_small).store_requests.toPandas()
     assert sorted(out["id"]) == sorted(asks["id"])
     assert np.isfinite(out["sales"]).all() and (out["sales"] >= 0).all()
+
+
+def test_a_series_that_ended_early_gets_a_forecast(spark):
+    day = lambda i: dt.date(2020, 1, 1) + dt.timedelta(days=i)
+    schema = "id bigint, sale_date date, store_nbr int, family string, sales double, onpromotion bigint"
+    history = [(i, day(i), 1, "A", 40.0 + i % 7, 0) for i in range(200)] + [(1000 + i, day(i), 2, "A", 5.0, 0) for i in range(400)]
+    history += [(2000 + i, day(i), 3, "A", 0.0 if i > 360 else 9.0, 0) for i in range(400)]
+    asks = [(i, day(400 + i), store, "A", 0) for i, store in enumerate([1, 2, 3])]
+    holidays = spark.createDataFrame([], "holiday_date date, holiday_type string, locale string, transferred boolean")
+    got = {r["id"]: r["sales"] for r in sf.forecast_requests(
+        spark.createDataFrame(history, schema),
+        spark.createDataFrame(asks, "id bigint, sale_date date, store_nbr int, family string, onpromotion bigint"), holidays).collect()}
+    assert 35 < got[0] < 52 and 4.5 < got[1] < 5.5 and got[2] == 0
