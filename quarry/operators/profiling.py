@@ -140,7 +140,7 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def fences(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Quartiles, median and Tukey fences per column; also returns the melted values."""
+    """Quartiles, median and Tukey fences per column; also returns the distinct values with counts."""
     long = melt(df, columns)
     ranked = ranked_values(long, "column_name", "value")
     qs = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75], ranked=ranked)
@@ -159,7 +159,7 @@ def iqr_outliers(df: DataFrame, columns: list[str]) -> DataFrame:
     fence, ranked = fences(df, columns)
     outside = ((F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence")))
     counts = (ranked.join(F.broadcast(fence), "column_name")
-              .groupBy("column_name").agg(F.count_if(outside).alias("outliers")))
+              .groupBy("column_name").agg(F.sum(F.when(outside, F.col("count"))).alias("outliers")))
     return (fence.join(counts, "column_name", "left")
             .select("column_name", "q1", "q3", "lower_fence", "upper_fence",
                     F.coalesce("outliers", F.lit(0)).alias("outliers")))
@@ -173,7 +173,7 @@ def box_stats(df: DataFrame, columns: list[str]) -> DataFrame:
             .groupBy("column_name")
             .agg(F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
                  F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
-                 F.count_if(~inside).alias("outliers")))
+                 F.sum(F.when(~inside, F.col("count"))).alias("outliers")))
     return (fence.join(ends, "column_name", "left")
             .select("column_name", "q1", "median", "q3", "whisker_low", "whisker_high",
                     F.coalesce("outliers", F.lit(0)).alias("outliers")))
@@ -189,8 +189,11 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 20) -> DataFrame:
     ranges = long.groupBy("column_name").agg(F.min("value").alias("lo0"),
                                              F.max("value").alias("hi0"))
     width = (F.col("hi0") - F.col("lo0")) / bins
-    raw_bin = F.floor((F.col("value") - F.col("lo0")) / width).cast("int") + 1
-    bin_of = F.when(F.col("hi0") == F.col("lo0"), F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
+    near = F.floor((F.col("value") - F.col("lo0")) / width).cast("int")
+    # Division may round a value across an edge, so the edges themselves decide.
+    near = (near - (F.col("value") < F.col("lo0") + near * width).cast("int")
+            + (F.col("value") >= F.col("lo0") + (near + 1) * width).cast("int"))
+    bin_of = F.when(F.col("hi0") == F.col("lo0"), F.lit(1)).otherwise(F.least(near + 1, F.lit(bins)))
     counts = (long.join(F.broadcast(ranges), "column_name")
               .groupBy("column_name", bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("count")))
     grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
@@ -223,8 +226,11 @@ def pair_grid(df: DataFrame, columns: list[str], label: str, bins: int = 10) ->
         v = values[i]
         if lo[i] is None or hi[i] == lo[i]:
             return F.when(v.isNotNull() & ~F.isnan(v), F.lit(1))
-        raw = F.floor((v - F.lit(lo[i])) / F.lit((hi[i] - lo[i]) / bins)).cast("int") + 1
-        return F.when(v.isNotNull() & ~F.isnan(v), F.least(raw, F.lit(bins)))
+        width = F.lit((hi[i] - lo[i]) / bins)
+        near = F.floor((v - F.lit(lo[i])) / width).cast("int")
+        near = (near - (v < F.lit(lo[i]) + near * width).cast("int")
+                + (v >= F.lit(lo[i]) + (near + 1) * width).cast("int"))
+        return F.when(v.isNotNull() & ~F.isnan(v), F.least(near + 1, F.lit(bins)))
 
     binned = df.select(F.col(label).alias("_label"),
                        *[bin_of(i).alias(f"_b{i}") for i in range(len(columns))])

@@ -12,7 +12,7 @@ same partitioning, and a lost executor recomputes nothing upstream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
@@ -20,32 +20,49 @@ from quarry.session import checkpoint_dir
 _LOCAL_MASK = (1 << 33) - 1
 
 
-def ranked_values(long_df: DataFrame, key: str, value: str) -> DataFrame:
-    """Rows ``(key, value, rank)`` with rank 0..n-1 by ascending value within key.
-
-    NULL values are dropped. Ties get consecutive ranks in arbitrary order,
-    which does not change any order statistic.
-    """
-    spark = long_df.sparkSession
+def _in_ranges(df: DataFrame, order: list[str]) -> DataFrame:
+    """The rows sorted over partitions, with the partition number, stored for several uses."""
+    spark = df.sparkSession
     checkpoint_dir(spark)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    clean = long_df.select(key, F.col(value).cast("double").alias(value)).where(
-        F.col(value).isNotNull() & ~F.isnan(value))
-    ordered = (clean.repartitionByRange(parts, key, value)
-               .sortWithinPartitions(key, value)
-               .select(key, value, F.spark_partition_id().alias("_pid"),
-                       (F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK)))
-                       .alias("_local")))
-    ordered = ordered.checkpoint(eager=True)
-    blocks = ordered.groupBy("_pid", key).agg(F.min("_local").alias("_first"),
-                                               F.count("*").alias("_cnt"))
+    return (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+            .withColumn("_pid", F.spark_partition_id())
+            .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK)))
+            .checkpoint(eager=True))
+
+
+def _add_offsets(ordered: DataFrame, key: str, amount: Column, extra: Column) -> DataFrame:
+    """Add ``_offset``: the sum of ``amount`` over earlier partitions of a key; and ``extra`` per block."""
+    blocks = ordered.groupBy("_pid", key).agg(F.sum(amount).alias("_sum"), extra.alias("_first"))
     before = (Window.partitionBy(key).orderBy("_pid")
               .rowsBetween(Window.unboundedPreceding, -1))
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    return (ordered.join(F.broadcast(blocks.select("_pid", key, "_first", "_offset")),
-                         ["_pid", key])
-            .select(key, value, (F.col("_local") - F.col("_first") + F.col("_offset"))
-                    .alias("rank")))
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
+    return ordered.join(F.broadcast(blocks.select("_pid", key, "_first", "_offset")), ["_pid", key])
+
+
+def ranked_rows(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """All rows with ``rank`` 0..n-1 within ``key`` (not NULL) by the columns of ``order``.
+
+    Rows equal in those columns get consecutive ranks.
+    """
+    placed = _add_offsets(_in_ranges(df, [key, *order]), key, F.lit(1), F.min("_local"))
+    rank = F.col("_local") - F.col("_first") + F.col("_offset")
+    return placed.select(*df.columns, rank.alias("rank"))
+
+
+def ranked_values(long_df: DataFrame, key: str, value: str) -> DataFrame:
+    """Distinct values as ``(key, value, rank, count)``: rows of a value have ranks from ``rank`` on.
+
+    NULL values are dropped. Rows are counted per value before the sort, so a value that most
+    rows share reaches it as one row.
+    """
+    counts = (long_df.select(key, F.col(value).cast("double").alias(value))
+              .where(F.col(value).isNotNull() & ~F.isnan(value))
+              .groupBy(key, value).agg(F.count("*").alias("count")))
+    placed = _add_offsets(_in_ranges(counts, [key, value]), key, F.col("count"), F.min("_local"))
+    within = Window.partitionBy("_pid", key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.col("_offset") + F.coalesce(F.sum("count").over(within), F.lit(0))
+    return placed.select(key, value, rank.alias("rank"), "count")
 
 
 def exact_quantiles(long_df: DataFrame, key: str, value: str, probs: list[float],
@@ -56,17 +73,16 @@ def exact_quantiles(long_df: DataFrame, key: str, value: str, probs: list[float]
     between x_floor(h) and x_ceil(h), as in the usual type-7 definition.
     """
     ranked = ranked if ranked is not None else ranked_values(long_df, key, value)
-    counts = ranked.groupBy(key).agg(F.count("*").alias("n"))
-    wanted = (counts.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-              .withColumn("h", F.col("p") * (F.col("n") - 1))
-              .withColumn("lo", F.floor("h").cast("long"))
-              .withColumn("hi", F.ceil("h").cast("long")))
-    positions = (wanted.select(key, "p", "h", F.col("lo").alias("rank"))
-                 .unionByName(wanted.select(key, "p", "h", F.col("hi").alias("rank"))).distinct())
-    picked = ranked.join(F.broadcast(positions), [key, "rank"])
+    sizes = ranked.groupBy(key).agg(F.sum("count").alias("n"))
+    wanted = (sizes.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+              .withColumn("h", F.col("p") * (F.col("n") - 1)))
+    positions = wanted.select(key, "p", "h", F.explode(F.array_distinct(F.array(
+        F.floor("h").cast("long"), F.ceil("h").cast("long")))).alias("at"))
+    picked = (ranked.join(F.broadcast(positions), key)
+              .where((F.col("at") >= F.col("rank")) & (F.col("at") < F.col("rank") + F.col("count"))))
     agg = picked.groupBy(key, "p", "h").agg(
-        F.min_by(value, "rank").alias("v_lo"), F.max_by(value, "rank").alias("v_hi"),
-        F.min("rank").alias("r_lo"))
+        F.min_by(value, "at").alias("v_lo"), F.max_by(value, "at").alias("v_hi"),
+        F.min("at").alias("r_lo"))
     interp = F.col("v_lo") + (F.col("h") - F.col("r_lo")) * (F.col("v_hi") - F.col("v_lo"))
     return agg.select(key, "p", interp.alias(value))
 

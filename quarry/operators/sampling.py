@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import attach_row
-from quarry.operators.ranking import exact_quantiles, ranked_values
+from quarry.operators.ranking import exact_quantiles, ranked_rows, ranked_values
 
 HASH_SCALE = float(16 ** 13)
 
@@ -49,11 +49,11 @@ def split_stratified(df: DataFrame, id_col: str, label: str, train_fraction: flo
               .withColumn("_u", row_hash(seed, F.col(id_col)))
               .withColumn("_cls", F.col(label).cast("string")))
     ranked = ranked_values(hashed, "_cls", "_u")
-    counts = ranked.groupBy("_cls").agg(F.count(F.lit(1)).alias("_n"))
+    counts = ranked.groupBy("_cls").agg(F.sum("count").alias("_n"))
     cut_rank = counts.select("_cls", (F.round(F.col("_n") * train_fraction) - 1)
                              .cast("long").alias("_cut_rank"))
     cut = (ranked.join(F.broadcast(cut_rank), "_cls")
-           .where(F.col("rank") == F.col("_cut_rank"))
+           .where((F.col("_cut_rank") >= F.col("rank")) & (F.col("_cut_rank") < F.col("rank") + F.col("count")))
            .select("_cls", F.col("_u").alias("_cut")))
     marked = hashed.join(F.broadcast(cut), "_cls", "left")
     split = F.when(F.col("_cut").isNotNull() & (F.col("_u") <= F.col("_cut")), "train") \
@@ -71,8 +71,7 @@ def assign_folds(df: DataFrame, id_col: str, label: str, k: int, repeats: int =
     keyed = base.withColumn("_key", F.concat_ws("|", F.col("repeat").cast("string"),
                                                 F.coalesce("_cls", F.lit("\u0000"))))
     keyed = keyed.withColumn("_u", row_hash(seed, F.col("repeat"), F.col("id")))
-    ranked = ranked_values(keyed.select("_key", "_u"), "_key", "_u")
-    with_rank = keyed.join(ranked, ["_key", "_u"])
+    with_rank = ranked_rows(keyed, "_key", ["_u", "id"])
     return with_rank.select("id", F.col("repeat").cast("int"),
                             F.pmod(F.col("rank"), F.lit(k)).cast("int").alias("fold"))
 
@@ -88,9 +87,8 @@ def oversample_minority(df: DataFrame, id_col: str, label: str, minority, seed:
     is_min = F.col(label) == F.lit(minority)
     counts = df.agg(F.count_if(is_min).alias("_m"), F.count_if(~is_min).alias("_big"))
     minority_rows = df.where(is_min).withColumn("_u", row_hash(seed, F.col(id_col)))
-    ranked = ranked_values(minority_rows.withColumn("_g", F.lit("m")).select("_g", "_u"),
-                           "_g", "_u").select("_u", "rank")
-    plan = attach_row(minority_rows.join(ranked, "_u"), counts)
+    ranked = ranked_rows(minority_rows.withColumn("_g", F.lit("m")), "_g", ["_u", id_col]).drop("_g")
+    plan = attach_row(ranked, counts)
     times = (F.floor(F.col("_big") / F.col("_m"))
              + F.when(F.col("rank") < F.pmod(F.col("_big"), F.col("_m")), 1).otherwise(0))
     copies = (plan.withColumn("_times", times)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import features as fe
-from quarry.operators.ranking import ranked_values
+from quarry.operators.ranking import ranked_rows
 from quarry.operators.sampling import row_hash, split_stratified
 from quarry.plans.preparation import LOAN_NUMERIC, loan_one_hot
 from quarry.session import scratch_path
@@ -80,8 +80,8 @@ def smote(train: DataFrame, feats: list[str], k: int = 5, seed: int = SEED,
         return originals
     nbrs = _minority_neighbours(minority, min(k, m - 1), block_rows, chunk)
     hashed = minority.withColumn("_u", row_hash(seed, F.col("row_id")))
-    ranked = ranked_values(hashed.select(F.lit("m").alias("_g"), "_u"), "_g", "_u")
-    base = hashed.join(ranked.select("_u", F.col("rank").alias("_pos")), "_u").drop("_u")
+    base = (ranked_rows(hashed.withColumn("_g", F.lit("m")), "_g", ["_u", "row_id"])
+            .withColumnRenamed("rank", "_pos").drop("_u", "_g"))
     steps = F.sequence(F.col("_pos").cast("long"), F.lit(wanted - 1).cast("long"),
                        F.lit(m).cast("long"))
     jobs = (base.select("row_id", "x", "_pos")

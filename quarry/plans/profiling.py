@@ -394,13 +394,6 @@ def run_data_quality_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     return data_quality_checks(t.shop_orders, t.order_lines, t.products)
 
 
-BENCH = {
-    "describe_numeric": run_describe_numeric,
-    "value_counts": run_value_counts,
-    "correlation_matrix": run_correlation_matrix,
-}
-
-
 # ------------------------------------------------------------------------------ SQL statements
 
 def _cols(table: str) -> StructType:
@@ -513,14 +506,18 @@ GROUP BY f.column_name, q1, median, q3
 """
 
 
+def _bin_sql(value: str, low: str, high: str, bins: int) -> str:
+    """One more than the number of inner bin edges that a value reaches."""
+    reached = " + ".join(f"CAST({value} >= {low} + {i} * (({high} - {low}) / {bins}) AS INTEGER)" for i in range(1, bins))
+    return f"CASE WHEN {high} = {low} THEN 1 ELSE 1 + {reached} END"
+
+
 def _histogram_sql(table: str, bins: int = 20) -> str:
     return f"""
 WITH v AS ({_long_sql(table)}),
 r AS (SELECT column_name, MIN(value) AS lo0, MAX(value) AS hi0 FROM v GROUP BY 1),
 b AS (SELECT v.column_name,
-        CASE WHEN hi0 = lo0 THEN 1
-             ELSE LEAST(CAST(FLOOR((value - lo0) / ((hi0 - lo0) / {bins})) AS INTEGER) + 1, {bins})
-        END AS bin
+        {_bin_sql("value", "lo0", "hi0", bins)} AS bin
       FROM v JOIN r ON r.column_name = v.column_name),
 c AS (SELECT column_name, bin, COUNT(*) AS count FROM b GROUP BY 1, 2),
 g AS (SELECT column_name, lo0, hi0, UNNEST(RANGE(1, {bins + 1})) AS bin FROM r)
@@ -537,8 +534,7 @@ def _pair_grid_sql(table: str, label: str, bins: int) -> str:
                        for c in cols)
 
     def bin_of(c):
-        return (f"CASE WHEN hi_{c} = lo_{c} THEN 1 ELSE LEAST(CAST(FLOOR((CAST({c} AS DOUBLE) - lo_{c})"
-                f" / ((hi_{c} - lo_{c}) / {bins})) AS INTEGER) + 1, {bins}) END")
+        return _bin_sql(f"CAST(t.{c} AS DOUBLE)", f"lo_{c}", f"hi_{c}", bins)
 
     def edge(c, b, offset):
         return f"lo_{c} + ({b} - 1 + {offset}) * (hi_{c} - lo_{c}) / {bins}"

@@ -247,13 +247,6 @@ def run_holiday_regression(spark: SparkSession, base_dir: str) -> DataFrame:
                                                                             t.store_daily))
 
 
-BENCH = {
-    "series_gap_fill": run_series_gap_fill,
-    "seasonal_forecast": run_seasonal_forecast,
-    "moving_average_trend": run_moving_average_trend,
-}
-
-
 # ------------------------------------------------------------------------------ SQL statements
 
 _SERIES_SQL = """

@@ -4,9 +4,11 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import features as fe
 from quarry.operators import metrics as mt
+from quarry.operators import ranking
 from quarry.operators import sampling as sm
 from quarry.plans import preparation as pp
 from quarry.sources.tables import Tables
@@ -125,3 +127,21 @@ def test_threshold_counts(spark):
                                "id int, label int, score double")
     got = {r.threshold: (r.positives, r.rows) for r in mt.threshold_counts(df).collect()}
     assert got == {0.5: (0, 3), 0.3: (2, 3)}
+
+
+def test_colliding_hashes_keep_one_row_per_key(spark, monkeypatch):
+    monkeypatch.setattr(sm, "row_hash", lambda *_: F.lit(0.5))
+    rows = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(40)], "id int, y int")
+    folds = sm.assign_folds(rows, "id", "y", 5).toPandas()
+    assert sorted(folds.id.astype(int)) == list(range(40))
+    assert folds.groupby("fold").size().tolist() == [8] * 5
+    more = sm.oversample_minority(rows, "id", "y", 1).toPandas()
+    assert (more.y == 1).sum() == (more.y == 0).sum() == 30 and (more["copy"] == 0).sum() == 40
+
+
+def test_a_common_value_is_ranked_as_one_row(spark):
+    rows = spark.range(1000).select(F.lit("c").alias("k"), F.when(F.col("id") < 900, 5.0).otherwise(F.col("id")).alias("v"))
+    ranked = ranking.ranked_values(rows, "k", "v").orderBy("v").collect()
+    assert len(ranked) == 101 and (ranked[0]["rank"], ranked[0]["count"]) == (0, 900) and ranked[1]["rank"] == 900
+    found = {r["p"]: r["v"] for r in ranking.exact_quantiles(rows, "k", "v", [0.5, 0.9, 1.0]).collect()}
+    assert found[0.5] == 5.0 and found[1.0] == 999.0 and abs(found[0.9] - (5.0 + 0.1 * 895)) < 1e-6
