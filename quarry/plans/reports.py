@@ -20,6 +20,7 @@ from quarry.operators.joins import attach_row, join_null_safe
 from quarry.operators.wholesale import (cheapest_product_rows, country_key, line_revenue,
                                         unique_orders)
 from quarry.sources.tables import Tables
+from quarry.streaming.orders import keep_latest
 
 # Shared SQL fragments for the oracle statements.
 _ORDERS_SQL = "(SELECT DISTINCT ON (order_id) * FROM shop_orders)"
@@ -335,6 +336,50 @@ WHERE CAST(s.cohort + TO_MONTHS(k.months_after) AS DATE) <= l.last_month
 """
 
 
+def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
+    """Quartiles, per first-order month, of the typical days between a customer's orders.
+
+    Only the latest load of an order counts, and orders without a customer are left out. The
+    typical interval of a customer is the median of the days from each order to the next;
+    customers with one order have none. Orders are counted per customer and day first, so a
+    window holds at most a row per calendar day.
+    """
+    days = (keep_latest(orders).where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id", "order_date").agg(F.count("*").alias("orders")))
+    following = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    days = days.withColumn("gap", F.datediff(following, "order_date"))
+    # Orders of one day are 0 days apart.
+    gaps = days.select("customer_id", "order_date", F.inline(F.array(
+        F.struct("gap", F.lit(1).alias("times")),
+        F.struct(F.lit(0).alias("gap"), (F.col("orders") - 1).cast("int").alias("times")))))
+    customers = gaps.groupBy("customer_id").agg(
+        F.trunc(F.min("order_date"), "month").alias("cohort"),
+        F.percentile(F.when(F.col("times") > 0, F.col("gap")), 0.5,
+                     F.greatest("times", F.lit(0))).alias("typical"))
+    quartile = [F.percentile("typical", p).alias(name) for p, name in
+                ((0.25, "lower_quartile"), (0.5, "median_days"), (0.75, "upper_quartile"))]
+    return customers.groupBy("cohort").agg(F.count("*").alias("customers"),
+                                           F.count("typical").alias("repeat_customers"), *quartile)
+
+
+def run_repeat_purchase_interval(spark: SparkSession, base_dir: str) -> DataFrame:
+    return repeat_purchase_interval(Tables(spark, base_dir).shop_orders)
+
+
+REPEAT_PURCHASE_INTERVAL_SQL = """
+WITH o AS (SELECT * FROM shop_orders QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) = 1),
+g AS (SELECT customer_id, order_date, DATE_DIFF('day', order_date, LEAD(order_date)
+        OVER (PARTITION BY customer_id ORDER BY order_date)) AS gap
+      FROM o WHERE customer_id IS NOT NULL),
+c AS (SELECT customer_id, CAST(DATE_TRUNC('month', MIN(order_date)) AS DATE) AS cohort,
+        QUANTILE_CONT(CAST(gap AS DOUBLE), 0.5) AS typical FROM g GROUP BY 1)
+SELECT cohort, COUNT(*) AS customers, COUNT(typical) AS repeat_customers,
+  QUANTILE_CONT(typical, 0.25) AS lower_quartile, QUANTILE_CONT(typical, 0.5) AS median_days,
+  QUANTILE_CONT(typical, 0.75) AS upper_quartile
+FROM c GROUP BY 1
+"""
+
+
 COHORT_ORDERS_SQL = """
 WITH o AS (SELECT DISTINCT order_id, customer_id, order_date FROM shop_orders
            WHERE customer_id IS NOT NULL),

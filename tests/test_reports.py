@@ -15,6 +15,7 @@ CASES = [
     (r.run_customer_running_total, r.CUSTOMER_RUNNING_TOTAL_SQL),
     (r.run_cohort_orders, r.COHORT_ORDERS_SQL),
     (r.run_customer_retention, r.CUSTOMER_RETENTION_SQL),
+    (r.run_repeat_purchase_interval, r.REPEAT_PURCHASE_INTERVAL_SQL),
 ]
 
 
