@@ -25,10 +25,10 @@ from quarry.llm.words import blocks
 #: The split pattern of byte-level BPE vocabularies with 50,257 entries.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.json"
-#: Encoded chunks kept between batches; the memory is emptied when it is full.
-MEMORY = 600_000
+#: Encoded chunks kept between batches; beyond that, those that the next batch doesn't use are forgotten.
+MEMORY = 250_000
 #: Text encoded together; a single longer text is encoded alone.
-BATCH_BYTES = 24 << 20
+BATCH_BYTES = 6 << 20
 
 
 def byte_characters() -> dict[str, int]:
@@ -50,7 +50,7 @@ class PairIndex:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or -1 where the two symbols don't merge."""
-        keys = left * self.size + right
+        keys = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.order[at], -1)
 
@@ -60,7 +60,7 @@ class PairIndex:
         Merged symbols stand at the first position of their pair; -2 marks the others.
         """
         count = len(symbols)
-        after, before = np.arange(1, count + 1), np.arange(-1, count - 1)
+        after, before = np.arange(1, count + 1, dtype=np.int32), np.arange(-1, count - 1, dtype=np.int32)
         places: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
         merged = np.zeros(count, bool)  # positions of the merges being applied
@@ -77,7 +77,7 @@ class PairIndex:
                     heapq.heappush(active, value)
                 places[value].append(part)
 
-        enter(np.flatnonzero((symbols[:-1] >= 0) & (symbols[1:] >= 0)))
+        enter(np.flatnonzero((symbols[:-1] >= 0) & (symbols[1:] >= 0)).astype(np.int32))
         while active:
             rank = heapq.heappop(active)
             left = np.concatenate(places.pop(rank))
@@ -114,7 +114,7 @@ class Tokenizer:
         special = {t["content"]: t["id"] for t in data["added_tokens"]}
         size = max([*ids.values(), *special.values()]) + 1
         self.index = PairIndex(pairs, np.array([ids[a + b] for a, b in merges]), size)
-        self.byte_ids = np.full(256, -1)
+        self.byte_ids = np.full(256, -1, np.int32)
         self.tokens = [b""] * size
         for token, number in ids.items():
             self.tokens[number] = bytes(to_byte[c] for c in token)
@@ -161,11 +161,11 @@ class Tokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > MEMORY:
-            self.known = dict(self.special)
         new: set[str] = set()
         for text in texts:
             new.update(self.chunks(text or ""))
+        if len(self.known) > MEMORY:
+            self.known = self.special | {c: self.known[c] for c in new if c in self.known}
         new.difference_update(self.known)
         if new:
             self.learn(list(new))
