@@ -12,6 +12,7 @@ import heapq
 import json
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -115,13 +116,16 @@ class Tokenizer:
         size = max([*ids.values(), *special.values()]) + 1
         self.index = PairIndex(pairs, np.array([ids[a + b] for a, b in merges]), size)
         self.byte_ids = np.full(256, -1, np.int32)
-        self.tokens = [b""] * size
+        tokens = [b""] * size
         for token, number in ids.items():
-            self.tokens[number] = bytes(to_byte[c] for c in token)
+            tokens[number] = bytes(to_byte[c] for c in token)
             if len(token) == 1:
                 self.byte_ids[to_byte[token]] = number
         for token, number in special.items():
-            self.tokens[number] = token.encode()
+            tokens[number] = token.encode()
+        self.sizes = np.array([len(t) for t in tokens])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.spelled = np.frombuffer(b"".join(tokens), np.uint8)
         self.special = {t: np.uint32(n).tobytes() for t, n in special.items()}
         self.stops = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
         self.split = regex.compile(PATTERN).findall
@@ -143,21 +147,22 @@ class Tokenizer:
 
     def learn(self, chunks: list[str]) -> None:
         """Encode distinct new chunks together and remember their ids."""
-        # Most chunks are a space and letters, which is one piece.
-        split = [[chunk] if chunk[:1] == " " and chunk[1:].isalpha() else self.split(chunk) for chunk in chunks]
-        coded = [piece.encode() for pieces in split for piece in pieces]
-        data = np.frombuffer(b"\0".join([b"", *coded, b""]), np.uint8)
+        plain, mixed = [], []
+        for chunk in chunks:  # most chunks are a space and letters, which is one piece
+            (plain if chunk[:1] == " " and chunk[1:].isalpha() else mixed).append(chunk)
+        split = list(map(self.split, mixed))
+        # Byte 255, which no text holds, stands between the pieces.
+        joined = "\udcff".join(["", *plain, *chain.from_iterable(split), ""])
+        data = np.frombuffer(joined.encode("utf-8", "surrogateescape"), np.uint8)
+        ends = np.flatnonzero(data == 255)
         symbols = self.byte_ids[data]
-        ends = np.cumsum(np.fromiter(map(len, coded), int, len(coded)) + 1)
-        symbols[0] = symbols[ends] = -1
-        last = np.cumsum(np.fromiter(map(len, split), int, len(split)))
-        merged = self.index.apply(symbols)
-        kept = merged >= 0
-        stops = 4 * np.cumsum(kept)[np.r_[0, ends][last]]
-        packed, at = merged[kept].astype("<u4").tobytes(), 0
-        for chunk, stop in zip(chunks, stops.tolist()):
-            self.known[chunk] = packed[at:stop]
-            at = stop
+        symbols[ends] = -1
+        kept = self.index.apply(symbols) >= 0
+        last = np.concatenate([np.arange(len(plain) + 1), len(plain) + np.cumsum([len(x) for x in split], dtype=int)])
+        stops = (4 * np.cumsum(kept)[ends[last]]).tolist()
+        packed = symbols[kept].astype("<u4").tobytes()
+        ids = [packed[start:stop] for start, stop in zip(stops, stops[1:])]
+        self.known.update(zip(chain(plain, mixed), ids))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -174,8 +179,11 @@ class Tokenizer:
 
     def decode(self, packed: bytes | None) -> str:
         """The text of packed ids; bytes that aren't valid UTF-8 become replacement characters."""
-        ids = np.frombuffer(packed or b"", "<u4").tolist()
-        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
+        ids = np.frombuffer(packed or b"", "<u4")
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+        return self.spelled[places].tobytes().decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
