@@ -2,7 +2,8 @@
 
 Repetitive text compresses far better than prose, and encoded or random data hardly at all.
 The ratio of compressed to plain size also falls with length, so the accepted band depends
-on it. A second check over fixed chunks finds texts of which only a part is out of band.
+on it. A second check over fixed chunks finds texts of which only a part is out of band. The
+chunks are laid from both ends, so that every byte is checked and junk counts alike at either.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ BANDS = [(128, 0.42, 1.00), (512, 0.45, 0.85), (1024, 0.44, 0.75), (2048, 0.425,
          (4096, 0.41, 0.68), (8192, 0.395, 0.66), (16384, 0.38, 0.65), (32768, 0.37, 0.65)]
 CHUNK_BYTES = 2048
 CHUNK_BAND = (0.44, 0.70)
-#: Part of the chunks that may be out of band.
+#: Part of the chunks that may be out of band, counted from the start and from the end of a text.
 CHUNK_SHARE = 0.25
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -71,9 +72,11 @@ def judge(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float | No
         return None, 0.0, True
     ratio = len(compressor.compress(text)) / size
     low, high = [(low, high) for least, low, high in BANDS if size >= least][-1]
-    chunks = [len(compressor.compress(text[i:i + CHUNK_BYTES])) / CHUNK_BYTES
-              for i in range(0, size - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not CHUNK_BAND[0] <= x <= CHUNK_BAND[1] for x in chunks) / max(len(chunks), 1)
+    bad = 0.0
+    for first in {0, size % CHUNK_BYTES}:  # chunks that start with the text, and chunks that end with it
+        chunks = [len(compressor.compress(text[i:i + CHUNK_BYTES])) / CHUNK_BYTES
+                  for i in range(first, size - CHUNK_BYTES + 1, CHUNK_BYTES)]
+        bad = max(bad, sum(not CHUNK_BAND[0] <= x <= CHUNK_BAND[1] for x in chunks) / max(len(chunks), 1))
     return ratio, bad, low <= ratio <= high and bad <= CHUNK_SHARE
 
 

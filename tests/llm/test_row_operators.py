@@ -57,6 +57,19 @@ def test_compression_rules(spark):
     assert compression.compression_rules(docs.limit(0)).count() == 0
 
 
+def test_junk_counts_alike_at_either_end_of_a_text():
+    rng = np.random.default_rng(5)
+    compressor = zstandard.ZstdCompressor(level=compression.LEVEL)
+    words = ["".join(rng.choice(list("abcdefghilmnoprstu"), rng.integers(2, 9))) for _ in range(900)]
+    accepted = Counter()
+    for _ in range(40):  # made-up prose with encoded random bytes before or after it
+        good = " ".join(rng.choice(words, 1000)).encode()
+        junk = base64.b64encode(rng.bytes(1425))
+        for place, text in {"none": good[:3948], "end": good[:2048] + junk, "start": junk + good[:2048]}.items():
+            accepted[place] += compression.judge(text, compressor)[2]
+    assert accepted["none"] == 40 and accepted["start"] == accepted["end"] == 0
+
+
 def filled(sizes: dict, weights: dict, epochs: float) -> dict:
     """Targets by clamping one source after another."""
     free, left, target = set(sizes), float(sum(sizes.values())), {}
