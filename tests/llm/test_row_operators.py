@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyspark.sql.functions as F
 import pytest
 import zstandard
 from tokenizers import Tokenizer
@@ -107,6 +108,16 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mix_sources(odd_documents(spark)).count() == 10
 
 
+def test_copies_of_one_text_are_taken_in_part(spark):
+    rows = [(i, prose(1, 50), "copies") for i in range(1000)]
+    rows += [(1000 + i, prose(2 if i % 3 == 0 else i, 50), "some") for i in range(1000)]
+    rows += [(2000 + i, prose(i, 50), "other") for i in range(1000)]
+    weights = spark.createDataFrame([("copies", 1.0), ("some", 1.0), ("other", 4.0)], "source string, weight double")
+    mixed = mixing.mix_sources(documents(spark, rows), weights)
+    taken = mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r["taken"] - r["target"]) <= 0.01 * 50_000 for r in taken.collect())
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style><script>if (a<b) "<p>no</p>"</script></head><body>
 <header><p>Site name and motto, long enough to look like text of an article, but it is not one.</p></header>
 <nav><ul><li><a href="/">Home</a></li><li>More</li></ul></nav><div class="cookie-notice"><p>We use cookies</p></div>
