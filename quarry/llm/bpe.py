@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -25,6 +26,8 @@ from quarry.llm.words import blocks
 
 #: The split pattern of byte-level BPE vocabularies with 50,257 entries.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: A space inside or at the end of a run of white space, where it need not begin a piece.
+INNER_SPACE = re.compile(r" (?=\s|\Z)(?<=\s )")
 VOCABULARY = "byte_bpe_50k.json"
 #: Encoded chunks kept between batches; beyond that, those that the next batch doesn't use are forgotten.
 MEMORY = 250_000
@@ -134,14 +137,14 @@ class Tokenizer:
     def chunks(self, text: str) -> list[str]:
         """Parts of a text that encode alike alone and in place.
 
-        A space before another character always begins a piece, so a text is cut there, which is
-        much faster than the full pattern. Where spaces repeat or special tokens occur, the
-        parts are the pieces themselves.
+        A space next to a character that is not white space on either side begins a piece, so a
+        text is cut there, which is much faster than the full pattern. Where other spaces or
+        special tokens occur, the parts are the pieces themselves.
         """
         if any(s in text for s in self.special):
             parts = self.stops.split(text)
             return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else self.split(part))]
-        if "  " in text or "\0" in text:
+        if "\0" in text or INNER_SPACE.search(text):
             return self.split(text)
         return text.replace(" ", "\0 ").split("\0") if text else []
 

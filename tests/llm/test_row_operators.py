@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 from quarry.llm import bpe, classifier, compression, mixing, page_text
 from tests.llm.rows import documents, odd_documents, prose
 
-ODD = ["aaaa" * 50, "  a  b \n\n c\t d", "I'll we've 'tis 12³½ ok", "<|endoftext|>x<|endoftext|>", "\x85\x1c \u3000é", ""]
+ODD = ["aaaa" * 50, "  a  b \n\n c\t d", "I'll we've 'tis 12³½ ok", "<|endoftext|>x<|endoftext|>", "\x85\x1c \u3000é", "",
+       "word\xa0 \xa0 \xa0 next", "a\n\n \n\nb", "line\n ", "a\xa0 b \xa0c", "a  b   c "]
 
 
 def test_bpe_matches_the_tokenizers_library(spark):
