@@ -34,41 +34,85 @@ BLOCKS = {"address", "article", "blockquote", "body", "center", "dd", "details",
           "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "hr", "html", "li", "main", "ol", "p", "pre",
           "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul", "caption"} | LEFT_OUT
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in an element's class, id or role that mark it as no part of the article.
-MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|"
-                    r"contentinfo|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|"
-                    r"notice|pagination|popup|promo|related|replies|reply|search|share|sharing|sidebar|social|"
-                    r"sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Names in an element's class, id or role that mark it as no part of the article: one of these words, alone or
+#: with words that only say which or what kind of part it is. Others, as in "has-sidebar", describe a wrapper.
+TALK = r"comments?|disqus|replies|reply"
+WORDS = (r"ads?|adverts?|advertisement|banner|breadcrumbs?|complementary|consent|contentinfo|cookies?|footer|header|"
+         r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|search|share|"
+         r"sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget")
+BEFORE = r"site|page|main|top|bottom|left|right|primary|secondary|global|mobile|post|article|entry|user|google|gdpr"
+AFTER = (r"area|articles|bar|block|body|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list|media|"
+         r"overlay|posts|right|section|signup|slot|stories|thread|title|top|unit|wrap|wrapper|\d+")
+NAMED = r"(?:^|\s)(?:(?:{1})[_-]+)*(?:{0})(?:[_-]+(?:{0}|{2}))*(?:$|\s)"
+TALKING = re.compile(NAMED.format(TALK, BEFORE, AFTER), re.I)
+MARKED = re.compile(NAMED.format(f"{TALK}|{WORDS}", BEFORE, AFTER), re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
+def is_named(pattern: re.Pattern, attributes: str) -> bool:
+    """True if a class, id or role fits the pattern."""
+    return any(pattern.search("".join(m)) for m in NAMES.findall(attributes))
+
+
 def is_left_out(name: str, attributes: str, inside: list[str]) -> bool:
-    """True for an element whose text doesn't belong to the article."""
+    """True for an element whose text never belongs to the article."""
     if name == "header" and "article" in inside:
         return False
     if name in LEFT_OUT:
         return True
     if name in ("html", "body", "article", "main") or not attributes.strip():
         return False
-    return bool(HIDDEN.search(attributes)) or any(MARKED.search("".join(m)) for m in NAMES.findall(attributes))
+    return bool(HIDDEN.search(attributes))
+
+
+class Part:
+    """An element left out for its name: where it begins and what it holds."""
+
+    def __init__(self, start: int, talk: bool, within: bool):
+        self.start, self.talk, self.within = start, talk, within  # within: inside an article or main element
+        self.size = 0  # characters outside of links
+        self.article = False
 
 
-def page_lines(page: str) -> list[str]:
+def wrappers(parts: list[Part], size: int, has_article: bool) -> set[int]:
+    """Starts of the parts that hold the article, given the size of the other text.
+
+    Such a part has an article or main element or most of the page's text, and no article has
+    text outside of it, unless it is the smaller piece. Readers' comments often outweigh the
+    article, so they never count.
+    """
+    parts = [part for part in parts if not part.talk]
+    total = size + sum(part.size for part in parts)
+    found = set()
+    for part in parts:
+        most = 2 * part.size > total
+        if most and (part.article or part.within) or not has_article and (most or part.article):
+            found.add(part.start)
+    return found
+
+
+def page_lines(page: str, kept: frozenset[int] = frozenset()) -> list[str]:
     """The text lines of a page, one per block; each part that is left out is a gap of ''.
 
-    Inside an article or main element, a part that is left out opens no gap.
+    Inside an article or main element, a part that is left out opens no gap. ``kept`` has the
+    starts of elements that are kept despite their names.
     """
     lines, words = [], []
+    parts: list[Part] = []
+    part = None  # the named element being left out
+    has_article = False
     inside: list[str] = []
     out_at = None  # depth of the element being left out
     at = 0
 
     def end_line() -> None:
+        nonlocal has_article
         line = " ".join(html.unescape("".join(words)).split())
         words.clear()
         if line:
             lines.append(line)
+            has_article = has_article or bool({"article", "main"} & set(inside))
 
     def gap() -> None:
         if not {"article", "main"} & set(inside):
@@ -78,6 +122,8 @@ def page_lines(page: str) -> list[str]:
         token = TOKEN.search(page, at)
         if out_at is None:
             words.append(page[at:token.start() if token else len(page)])
+        elif part and "a" not in inside:
+            part.size += len(page[at:token.start() if token else len(page)].strip())
         if not token:
             break
         at = token.end()
@@ -99,9 +145,18 @@ def page_lines(page: str) -> list[str]:
                 inside.pop()  # its end tag may be left away
                 if out_at is not None and len(inside) <= out_at:
                     out_at = None
-            if out_at is None and is_left_out(name, attributes, inside):
-                gap()
-                out_at = len(inside)
+            marked = bool(attributes.strip()) and is_named(MARKED, attributes)
+            if name in ("article", "main"):
+                if out_at is not None and part and not marked and not LEFT_OUT & set(inside[out_at:]):
+                    part.article = True
+            elif out_at is None:
+                never = is_left_out(name, attributes, inside)
+                if never or marked and name not in ("html", "body", "header") and token.start() not in kept:
+                    gap()
+                    out_at = len(inside)
+                    within = bool({"article", "main"} & set(inside))
+                    part = None if never else Part(token.start(), is_named(TALKING, attributes), within)
+                    parts += [part] if part else []
             inside.append(name)
         elif name in inside:
             while inside.pop() != name:
@@ -113,7 +168,8 @@ def page_lines(page: str) -> list[str]:
                 gap()
     if out_at is None:
         end_line()
-    return lines
+    found = wrappers(parts, sum(map(len, lines)), has_article)
+    return page_lines(page, kept | found) if found else lines
 
 
 def between_surge_and_dive(lines: list[str]) -> list[str]:

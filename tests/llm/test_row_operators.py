@@ -138,6 +138,17 @@ def test_page_text_keeps_the_article(spark):
     assert one in text[6] and "cookies" not in text[6] and prose(7, 90) not in text[6]
 
 
+def test_page_text_keeps_articles_in_named_wrappers(spark):
+    one = prose(8, 60)
+    names = ["class='content has-sidebar'", "id='page' class='header-fixed'", "class='elementor-widget'", "class='widget'"]
+    pages = [f"<body><nav>Home</nav><div {name}><{tag}><h1>Title</h1><p>{one}</p></{tag}><div class='sidebar-left'>Side</div></div>"
+             f"<div id='comments'><article class='comment'>{prose(9, 200)}</article></div>" for name in names for tag in ("article", "div")]
+    pages.append(f"<main><h1>Title</h1><div class='widget'><p>{one}</p></div></main>")
+    pages.append(f"<article><h1>Title</h1><p>{one}</p></article><div class='related-posts'><article>Another</article></div>")
+    rows = spark.createDataFrame([(page,) for page in pages], "html string")
+    assert {r["text"] for r in page_text.extract_main_text(rows).collect()} == {f"Title\n{one}"}
+
+
 def test_classifier_holds_out_of_sample(spark):
     good = [(i, prose(i, 60), "g") for i in range(300)]
     bad = [(1000 + i, " ".join(w + "###" for w in prose(1000 + i, 40).split()), "b") for i in range(150)]
