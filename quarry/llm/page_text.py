@@ -3,7 +3,8 @@
 Markup is stripped so that every block element becomes one line, and parts that are never
 article text (menus, forms, scripts, adverts and the like) become runs of empty lines. Text
 lengths are summed over a sliding window of lines. The sum surges where an article begins and
-dives to nothing where it ends; the lines between the two are kept, short ones included.
+dives to nothing where it ends; the lines between the two are kept, short ones included. On pages
+without an article element, so are short lines that only a left-out part separates from the text.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ LEFT_OUT = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog"
 BLOCKS = {"address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "figcaption",
           "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "hr", "html", "li", "main", "ol", "p", "pre",
           "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul", "caption"} | LEFT_OUT
+#: Elements that, directly in the body, can hold a part of the page of their own.
+CONTAINERS = {"article", "center", "div", "main", "section", "table"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Names in an element's class, id or role that mark it as no part of the article: one of these words, alone or
 #: with words that only say which or what kind of part it is. Others, as in "has-sidebar", describe a wrapper.
@@ -92,13 +95,18 @@ def wrappers(parts: list[Part], size: int, has_article: bool) -> set[int]:
     return found
 
 
-def page_lines(page: str, kept: frozenset[int] = frozenset()) -> list[str]:
+def page_lines(page: str, kept: frozenset[int] = frozenset()) -> tuple[list[str], list[int]]:
     """The text lines of a page, one per block; each part that is left out is a gap of ''.
 
     Inside an article or main element, a part that is left out opens no gap. ``kept`` has the
     starts of elements that are kept despite their names.
+
+    On pages without text in an article or main element, the second list numbers the outermost
+    container of each line; 0 stands for the body itself and for main headings. Else it is empty.
     """
     lines, words = [], []
+    homes: list[int] = []
+    outermost = 0  # containers begun directly in the body
     parts: list[Part] = []
     part = None  # the named element being left out
     has_article = False
@@ -112,11 +120,14 @@ def page_lines(page: str, kept: frozenset[int] = frozenset()) -> list[str]:
         words.clear()
         if line:
             lines.append(line)
+            top = next((x for x in inside if x not in ("html", "body")), "")
+            homes.append(outermost if top in CONTAINERS and "h1" not in inside else 0)
             has_article = has_article or bool({"article", "main"} & set(inside))
 
     def gap() -> None:
         if not {"article", "main"} & set(inside):
             lines.extend([""] * WINDOW)
+            homes.extend([0] * WINDOW)
 
     while at < len(page):
         token = TOKEN.search(page, at)
@@ -157,6 +168,7 @@ def page_lines(page: str, kept: frozenset[int] = frozenset()) -> list[str]:
                     within = bool({"article", "main"} & set(inside))
                     part = None if never else Part(token.start(), is_named(TALKING, attributes), within)
                     parts += [part] if part else []
+            outermost += all(x in ("html", "body") for x in inside)
             inside.append(name)
         elif name in inside:
             while inside.pop() != name:
@@ -169,11 +181,14 @@ def page_lines(page: str, kept: frozenset[int] = frozenset()) -> list[str]:
     if out_at is None:
         end_line()
     found = wrappers(parts, sum(map(len, lines)), has_article)
-    return page_lines(page, kept | found) if found else lines
+    return page_lines(page, kept | found) if found else (lines, [] if has_article else homes)
+
 
+def between_surge_and_dive(lines: list[str], homes: list[int]) -> list[str]:
+    """The lines of all stretches without a gap whose windows surge; else of the longest one.
 
-def between_surge_and_dive(lines: list[str]) -> list[str]:
-    """The lines of all stretches without a gap whose windows surge; else of the longest one."""
+    With ``homes``, also all lines between these stretches, in the same containers or in none.
+    """
     lengths = np.array([len(line) for line in lines] or [0])
     total = np.concatenate([[0], np.cumsum(lengths)])
     count = len(lengths)
@@ -184,12 +199,17 @@ def between_surge_and_dive(lines: list[str]) -> list[str]:
         return []
     peaks = np.array([sums[a:b].max() for a, b in zip(starts, dives)])
     surging = peaks >= min(SURGE, peaks.max())
-    return [line for a, b in zip(starts[surging], dives[surging]) for line in lines[a:b] if line]
+    stretches = list(zip(starts[surging].tolist(), dives[surging].tolist()))
+    if not homes:
+        return [line for a, b in stretches for line in lines[a:b] if line]
+    first, last = stretches[0][0], stretches[-1][1]
+    filled_homes = {0, *(home for a, b in stretches for home in homes[a:b])}
+    return [line for i, line in enumerate(lines) if line and (first <= i < last or homes[i] in filled_homes)]
 
 
 def main_text(page: str | None) -> str:
     """The article text of a page, one line per block; '' if there is none."""
-    return "\n".join(between_surge_and_dive(page_lines(page or "")))
+    return "\n".join(between_surge_and_dive(*page_lines(page or "")))
 
 
 def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:

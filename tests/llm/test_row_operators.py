@@ -131,11 +131,15 @@ def test_page_text_keeps_the_article(spark):
     one, two = prose(5, 40), prose(6, 30)
     pages = spark.createDataFrame(
         [(1, PAGE % (one, two, prose(7, 90))), (2, None), (3, ""), (4, "<p>Just a word"), (5, "<nav>menu</nav>"),
-         (6, PAGE.replace("article>", "div>") % (one, two, prose(7, 90))), (7, "<article><p>cut &am")], "page_id int, html string")
+         (6, PAGE.replace("article>", "div>") % (one, two, prose(7, 90))), (7, "<article><p>cut &am"),
+         (8, f"<nav>Home</nav><div>Log in</div><div class='banner'>Sale</div><div><h1>Headline</h1></div><div class='share'>Share</div>"
+             f"<div><p>{one}</p></div><div class='ad'>Buy</div><div>Between</div><div class='ad'>Buy</div>"
+             f"<div><p>{two}</p><form>Mail</form><p>End</p></div>")], "page_id int, html string")
     text = {r["page_id"]: r["text"] for r in page_text.extract_main_text(pages).collect()}
     assert text[1] == "\n".join(["Title & more", one, "Short.", two + " after a break", "End"])
     assert text[2] == text[3] == text[5] == "" and text[4] == "Just a word" and text[7] == "cut &am"
-    assert one in text[6] and "cookies" not in text[6] and prose(7, 90) not in text[6]
+    assert text[6] == text[1]
+    assert text[8] == "\n".join(["Headline", one, "Between", two, "End"])
 
 
 def test_page_text_keeps_articles_in_named_wrappers(spark):
