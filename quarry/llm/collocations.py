@@ -26,7 +26,7 @@ from quarry.session import checkpoint_dir
 
 LONGEST = 5
 LEAST_COUNT = 100
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 12 << 20
 
 #: Bytes that end a piece, and all bytes with those turned into spaces and A-Z into a-z.
 ENDS = np.zeros(256, bool)
@@ -86,7 +86,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = 1 + total // BLOCK_BYTES
     parts = part_count(count)
-    placed = texts.withColumn("__block", F.pmod(F.xxhash64(*spread), F.lit(count)).cast("int"))
+    placed = texts.withColumn("__block", F.pmod(F.xxhash64(*spread), F.lit(count)).cast("int")).select("__block", "lang", "text")
 
     def send(block: pa.Table) -> pa.Table:
         words = Words(block)
@@ -111,8 +111,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
 
     blocks = placed.groupBy("__block")
     shared = recurring(blocks.applyInArrow(send, SENT), least)
-    graph = (blocks.cogroup(shared.groupBy("__block")).applyInArrow(edges, "lang string, phrase string, times long")
-             .groupBy("lang", "phrase").agg(F.sum("times").alias("times")))
+    graph = blocks.cogroup(shared.groupBy("__block")).applyInArrow(edges, "lang string, phrase string, times long")
     size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     begins = F.transform(F.sequence(F.least(F.lit(1), size), size), lambda k: F.struct(
         k.alias("size"), F.array_join(F.slice(F.split("phrase", " "), F.lit(1), k), " ").alias("phrase")))
