@@ -8,11 +8,15 @@ the texts. A node whose whole flow runs through one edge is part of an unbranche
 way to the longer phrase.
 
 Most phrases are rare. Words and word pairs that can't reach the least count are found first by
-their hash codes; no frequent phrase runs across them, so they end a piece.
+their hash codes; no frequent phrase runs across them, so they end a piece. Each block of texts
+builds a graph of its own and sends the flow of its nodes under 64-bit hashes. The flows of all
+blocks are added up, and one block writes out the words of each frequent node.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,6 +39,8 @@ PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[65:91] += 32
 PLAIN[ENDS] = 32
 
+NAMED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("times", pa.int64())])
+
 
 class Words:
     """Hashes of all words of a block, with their language and whether the next word follows on."""
@@ -61,18 +67,32 @@ class Words:
         return mix(self.hashes * U64(BASE) + np.roll(self.hashes, -1))
 
 
-def count_edges(words: Words, often: np.ndarray, paired: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct longest phrases of a block: first word, number of words and times of each."""
-    size = often.astype(np.int64)
-    gram = np.where(often, words.hashes, U64(0))
-    going = often
-    for step in range(1, LONGEST):
-        going = going & np.append(paired[step - 1:], np.zeros(step - 1, bool))[:len(going)]
-        gram = np.where(going, mix(gram * U64(BASE) + np.roll(words.hashes, -step)), gram)
-        size += going
-    at = np.flatnonzero(often)
-    _, first, times = np.unique(gram[at], return_index=True, return_counts=True)
-    return at[first], size[at[first]], times
+class Graph:
+    """The edges of one block: the distinct longest phrases of frequent words that begin anywhere."""
+
+    def __init__(self, words: Words, parts: int, found: pa.Table):
+        keys = read_codes(found)
+        often = look_up(words.hashes, parts, *keys) > 0
+        paired = words.follows & (look_up(words.pairs(), parts, *keys) > 0)
+        size, gram, going = often.astype(np.int64), words.hashes, often
+        for step in range(1, LONGEST):
+            going = going & np.append(paired[step - 1:], np.zeros(step - 1, bool))[:len(going)]
+            gram = np.where(going, mix(gram * U64(BASE) + np.roll(words.hashes, -step)), gram)
+            size += going
+        at = np.flatnonzero(often)
+        _, first, self.times = np.unique(gram[at], return_index=True, return_counts=True)
+        self.at, self.size, self.words = at[first], size[at[first]], words.hashes
+
+    def nodes(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: the hashes of all nodes, a place of each, and the flow of all edges that begin there."""
+        gram = self.words[self.at]
+        for length in range(1, LONGEST + 1):
+            through = self.size >= length
+            if length > 1:
+                gram = np.where(through, mix(gram * U64(BASE) + self.words[np.minimum(self.at + length - 1, len(self.words) - 1)]), gram)
+            hashes, first, node = np.unique(gram[through], return_index=True, return_inverse=True)
+            flow = np.bincount(node, weights=self.times[through], minlength=len(hashes)).astype(np.int64)
+            yield length, hashes, self.at[through][first], flow
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -92,31 +112,50 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
         words = Words(block)
         return send_codes(block["__block"][0].as_py(), np.concatenate([words.hashes, words.pairs()[words.follows]]), parts)
 
-    def edges(block: pa.Table, found: pa.Table) -> pa.Table:
-        names, times, langs = [], [], []
-        if len(block):
-            words, (keys, totals) = Words(block), read_codes(found)
-            often = look_up(words.hashes, parts, keys, totals) > 0
-            paired = words.follows & (look_up(words.pairs(), parts, keys, totals) > 0)
-            at, size, times = count_edges(words, often, paired)
-            raw = words.data.tobytes()
-            begin, end = words.starts[at].tolist(), words.ends[at + size - 1].tolist()
-            names = [b" ".join(raw[a:b].split()).decode() for a, b in zip(begin, end)]
-            all_words = np.bincount(words.lang, minlength=len(words.langs.dictionary))
-            names += [""] * len(all_words)
-            times = np.concatenate([times, all_words])
-            langs = words.langs.dictionary.take(pa.array(np.concatenate([words.lang[at], np.arange(len(all_words))])))
-        return pa.table({"lang": pa.array(langs, pa.string()), "phrase": pa.array(names, pa.string()),
-                         "times": pa.array(times, pa.int64())})
+    def send_flows(block: pa.Table, found: pa.Table) -> pa.Table:
+        nodes = list(Graph(Words(block), parts, found).nodes())
+        hashes, flows = np.concatenate([n[1] for n in nodes]), np.concatenate([n[3] for n in nodes])
+        part = (hashes >> U64(32)) % U64(parts)
+        order = np.argsort(part)
+        edges = np.searchsorted(part[order], np.arange(parts + 1)).tolist()
+        packed = [(hashes[order[a:b]].tobytes(), flows[order[a:b]].tobytes()) for a, b in zip(edges, edges[1:])]
+        return pa.table({"__block": np.full(parts, block["__block"][0].as_py(), np.int32), "part": np.arange(parts, dtype=np.int32),
+                         "nodes": pa.array([x[0] for x in packed], pa.binary()), "flows": pa.array([x[1] for x in packed], pa.binary())})
+
+    def add_flows(rows: pa.Table) -> pa.Table:
+        """Frequent nodes with their flow in all blocks; one of the blocks is to name each."""
+        sizes = [len(x.as_buffer()) // 8 for x in rows["nodes"]]
+        hashes = np.concatenate([np.frombuffer(x.as_buffer(), U64) for x in rows["nodes"]])
+        flows = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in rows["flows"]])
+        known, first, node = np.unique(hashes, return_index=True, return_inverse=True)
+        total = np.zeros(len(known), np.int64)
+        np.add.at(total, node, flows)
+        often = total >= least
+        return pa.table({"__block": np.repeat(rows["__block"].to_numpy(), sizes)[first[often]],
+                         "node": known[often].view(np.int64), "times": total[often]})
+
+    def name_nodes(block: pa.Table, found: pa.Table) -> pa.Table:
+        """The phrases of the nodes that this block is to name, and its number of words per language."""
+        words = Words(block)
+        is_code = found["node"].is_null().to_numpy()
+        wanted = found.filter(pa.array(~is_code))
+        wanted = dict(zip(wanted["node"].to_numpy().view(U64).tolist(), wanted["times"].to_pylist()))
+        raw, langs = words.data.tobytes(), words.langs.dictionary.to_pylist()
+        out = [(lang, "", 0, int(n)) for lang, n in zip(langs, np.bincount(words.lang, minlength=len(langs)))]
+        for length, hashes, at, _ in Graph(words, parts, found.filter(pa.array(is_code))).nodes():
+            chosen = np.flatnonzero(np.isin(hashes, np.fromiter(wanted, U64, len(wanted))))
+            for i in chosen.tolist():
+                phrase = raw[words.starts[at[i]]:words.ends[at[i] + length - 1]]
+                out.append((langs[words.lang[at[i]]], b" ".join(phrase.split()).decode(), length, wanted[int(hashes[i])]))
+        return pa.Table.from_pylist([dict(zip(("lang", "phrase", "size", "times"), row)) for row in out], NAMED)
 
     blocks = placed.groupBy("__block")
-    shared = recurring(blocks.applyInArrow(send, SENT), least)
-    graph = blocks.cogroup(shared.groupBy("__block")).applyInArrow(edges, "lang string, phrase string, times long")
-    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-    begins = F.transform(F.sequence(F.least(F.lit(1), size), size), lambda k: F.struct(
-        k.alias("size"), F.array_join(F.slice(F.split("phrase", " "), F.lit(1), k), " ").alias("phrase")))
-    return (graph.select("lang", "times", F.explode(begins).alias("node")).groupBy("lang", "node.phrase", "node.size")
-            .agg(F.sum("times").alias("times")).where((F.col("size") == 0) | (F.col("times") >= least)))
+    codes = recurring(blocks.applyInArrow(send, SENT), least)
+    flows = blocks.cogroup(codes.groupBy("__block")).applyInArrow(send_flows, "__block int, part int, nodes binary, flows binary")
+    nodes = flows.groupBy("part").applyInArrow(add_flows, "__block int, node long, times long")
+    notes = codes.unionByName(nodes, allowMissingColumns=True)
+    named = blocks.cogroup(notes.groupBy("__block")).applyInArrow(name_nodes, "lang string, phrase string, size int, times long")
+    return named.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times"))
 
 
 def first_words(count) -> F.Column:

@@ -29,15 +29,25 @@ def codes_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> U64(32)) % U64(parts)) << U64(32) | (hashes & LOW)
 
 
+def pack(codes: np.ndarray) -> bytes:
+    """Rising 32-bit codes as their differences, first all lowest bytes, so that they compress well."""
+    return np.diff(codes.astype("<u4"), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(packed: pa.Scalar) -> np.ndarray:
+    steps = np.frombuffer(packed.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def send_codes(block: int, hashes: np.ndarray, parts: int) -> pa.Table:
     """One row per part with the distinct codes of a block and how often each occurs, up to 255."""
     keys, times = np.unique(codes_of(hashes, parts), return_counts=True)
     part = (keys >> U64(32)).astype(np.int32)
     starts = np.flatnonzero(np.diff(part, prepend=-1))
-    codes, times = (keys & LOW).astype("<u4"), np.minimum(times, 255).astype(np.uint8)
+    codes, times = keys & LOW, np.minimum(times, 255).astype(np.uint8)
     ends = np.append(starts[1:], len(keys)).tolist()
     return pa.table({"__block": np.full(len(starts), block, np.int32), "part": part[starts],
-                     "codes": pa.array([codes[a:b].tobytes() for a, b in zip(starts.tolist(), ends)], pa.binary()),
+                     "codes": pa.array([pack(codes[a:b]) for a, b in zip(starts.tolist(), ends)], pa.binary()),
                      "times": pa.array([times[a:b].tobytes() for a, b in zip(starts.tolist(), ends)], pa.binary())})
 
 
@@ -45,14 +55,14 @@ def recurring(sent: DataFrame, least: int) -> DataFrame:
     """The codes of each block that occur ``least`` times (255 at most) or more in all blocks."""
 
     def count(rows: pa.Table) -> pa.Table:
-        codes = [np.frombuffer(x.as_buffer(), "<u4") for x in rows["codes"]]
+        codes = [unpack(x) for x in rows["codes"]]
         times = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in rows["times"]])
         known, place = np.unique(np.concatenate(codes), return_inverse=True)
         totals = np.bincount(place, weights=times, minlength=len(known))[place]
         often, out, at = totals >= least, [], 0
         for own in codes:
             chosen = often[at:at + len(own)]
-            out.append((own[chosen].tobytes(), np.minimum(totals[at:at + len(own)][chosen], LOW).astype("<u4").tobytes()))
+            out.append((pack(own[chosen]), np.minimum(totals[at:at + len(own)][chosen], LOW).astype("<u4").tobytes()))
             at += len(own)
         return pa.table({"__block": rows["__block"], "part": rows["part"],
                          "codes": pa.array([x[0] for x in out], pa.binary()),
@@ -63,7 +73,7 @@ def recurring(sent: DataFrame, least: int) -> DataFrame:
 
 def read_codes(found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys and their totals from the rows that ``recurring`` sends to one block."""
-    keys = [np.zeros(0, U64)] + [np.frombuffer(codes.as_buffer(), "<u4") | U64(part.as_py() << 32)
+    keys = [np.zeros(0, U64)] + [unpack(codes) | U64(part.as_py() << 32)
                                  for part, codes in zip(found["part"], found["codes"])]
     totals = [np.zeros(0, "<u4")] + [np.frombuffer(x.as_buffer(), "<u4") for x in found["totals"]]
     keys, totals = np.concatenate(keys), np.concatenate(totals)

@@ -134,6 +134,14 @@ def common_prefix(data: np.ndarray, left: np.ndarray, right: np.ndarray, depth:
     return np.minimum(length, limit)
 
 
+def earliest(fragments: list[bytes], *place: np.ndarray) -> np.ndarray:
+    """The first of equal fragments by their places, for each distinct one."""
+    seen: dict[bytes, int] = {}
+    for i in np.lexsort(place[::-1]).tolist():
+        seen.setdefault(fragments[i], i)
+    return np.fromiter(seen.values(), np.int64, len(seen))
+
+
 def equal_strings(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort suffixes by their first ``size`` bytes: their numbers, and for each the number of one that is equal.
 
@@ -213,15 +221,16 @@ def remove_earlier_strings(docs: DataFrame, size: int = WINDOW, common: int = CO
         row = np.searchsorted(cut.offsets, first, side="right") - 1
         ids, digests = texts["__id"].to_numpy()[row], texts["__digest"].to_numpy()[row]
         start = first - cut.offsets[row]
-        raw, seen = cut.data.tobytes(), {}
-        for i in np.lexsort((start, digests, ids)).tolist():
-            seen.setdefault(raw[first[i]:last[i] + size], i)
-        chosen = np.fromiter(seen.values(), np.int64, len(seen))
-        return pa.table({"part": (mix(key[chosen]) % U64(count)).astype(np.int32), "__id": ids[chosen], "__digest": digests[chosen],
-                         "start": start[chosen], "fragment": pa.array(list(seen), pa.binary())})
+        raw = cut.data.tobytes()
+        pieces = [raw[a:b] for a, b in zip(first.tolist(), (last + size).tolist())]
+        chosen = earliest(pieces, ids, digests, start)
+        return pa.table({"part": (mix(key[chosen]) % U64(4 * count)).astype(np.int32), "__id": ids[chosen], "__digest": digests[chosen],
+                         "start": start[chosen], "fragment": pa.array([pieces[i] for i in chosen], pa.binary())})
 
     def keep_first(rows: pa.Table) -> pa.Table:
         """Runs of windows whose string starts nowhere earlier."""
+        places = [rows[c].to_numpy() for c in ("__id", "__digest", "start")]
+        rows = rows.take(earliest(rows["fragment"].to_pylist(), *places))
         data, offsets = text_buffers(rows["fragment"])
         data = np.append(data, np.zeros(8 + size % 8, np.uint8))
         sizes = np.diff(offsets) - size + 1
