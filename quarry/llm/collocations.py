@@ -58,7 +58,7 @@ class Words:
         seeds, place = np.zeros(len(names), U64), text_buffers(names)
         full = np.flatnonzero(np.diff(place[1]))
         seeds[full] = span_hashes(place[0], place[1][:-1][full], place[1][1:][full])
-        self.hashes = mix(span_hashes(self.data, self.starts, self.ends) ^ seeds[self.lang])
+        self.hashes = mix(span_hashes(self.data, self.starts, self.ends) * U64(BASE) + seeds[self.lang])
         self.follows = np.zeros(len(row), bool)
         self.follows[:-1] = (row[1:] == row[:-1]) & (ended[self.starts[1:]] == ended[self.starts[:-1]])
 

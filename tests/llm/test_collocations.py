@@ -35,9 +35,9 @@ def expected(rows: list[tuple], least: int, top: int) -> list[tuple]:
 
 def test_collocations_match_plain_counts(spark):
     made = [("en", "The river, the river! THE river\tstone a a a a a. a a"), ("en", None), ("en", ""), (None, "é ü é ü; é ü é"),
-            ("", "x y. x y x y")] + [("en" if i % 3 else "fr", prose(i, 400)) for i in range(20)] + [("fr", prose(3, 400))] * 4
+            ("", "x y. x y x y"), ("en", "fr fr en"), ("fr", "en en fr")] + [("en" if i % 3 else "fr", prose(i, 400)) for i in range(20)] + [("fr", prose(3, 400))] * 4
     docs = spark.createDataFrame([(i, *row, "x") for i, row in enumerate(made)], "doc_id long, lang string, text string, phrase string")
-    for least, top in ((20, 2000), (3, 50)):
+    for least, top in ((20, 2000), (2, 2000), (3, 50)):
         got = [tuple(r) for r in collocations(docs, least, top).orderBy("lang", "rank").collect()]
         assert got == expected(made, least, top)
     assert len(got) > 100
