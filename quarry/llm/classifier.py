@@ -97,17 +97,14 @@ def train(rows: list, epochs: int = 6, rate: float = 20.0, seed: int = 5) -> np.
     return np.vstack([vectors @ layer, bias])
 
 
-def fit_quality(labelled: DataFrame, sample: int = SAMPLE, seed: int = 5) -> np.ndarray:
-    """Fit on labelled texts (text, label 0 or 1), at most ``sample`` of each class.
+def fit_quality(labelled: DataFrame) -> np.ndarray:
+    """Fit on all given texts (text, label 0 or 1), which ``training_rows`` bounds.
 
-    The sample is the texts with the smallest seeded hashes, so it is the same on every run.
     Rows with another or no label are passed over. Without rows of both classes every text
     gets the class there is, or an even score.
     """
     known = labelled.where(F.col("label").isin(0, 1)).select("text", F.col("label").cast("int").alias("label"))
-    order = F.xxhash64(F.lit(seed), "text")
-    picked = [known.where(F.col("label") == label).orderBy(order, "text").limit(sample) for label in (0, 1)]
-    rows = picked[0].unionByName(picked[1]).mapInPandas(feature_shares, "label int, buckets binary, shares binary")
+    rows = known.mapInPandas(feature_shares, "label int, buckets binary, shares binary")
     return train(sorted(rows.collect(), key=lambda r: (r["label"], r["buckets"], r["shares"])))
 
 
@@ -140,14 +137,19 @@ def classify_quality(docs: DataFrame, labelled: DataFrame, threshold: float = TH
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> tuple[Column, DataFrame]:
-    """Whether a document is held out, and the labelled texts of all others.
+def training_rows(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, seed: int = 5) -> tuple[Column, DataFrame]:
+    """Whether a document is held out, and at most ``sample`` labelled texts of each class among the others.
 
-    The quarter of documents whose id has remainder 2 by its checksum is never learned from.
+    The quarter of documents whose id has remainder 2 by its checksum is never learned from. The
+    sample is the documents whose ids have the smallest seeded hashes, the same on every run. It is
+    drawn from ids alone, so that only its own texts are read and sent.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    marks = labels.where(F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("label"))
-    texts = docs.where(~held_out).select("doc_id", "text").join(marks, "doc_id")
+    marks = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
+    known = docs.where(~held_out).select("doc_id").distinct().join(marks, "doc_id")
+    order = F.xxhash64(F.lit(seed), "doc_id")
+    picked = [known.where(F.col("label") == label).orderBy(order, "doc_id").limit(sample) for label in (0, 1)]
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
     return held_out, texts.select("text", "label")
 
 
