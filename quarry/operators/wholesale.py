@@ -27,6 +27,12 @@ def unique_orders(orders: DataFrame) -> DataFrame:
     return orders.dropDuplicates(["order_id"])
 
 
+def latest_orders(orders: DataFrame, *columns: str) -> DataFrame:
+    """``order_id`` and the given columns as of each order's latest load."""
+    best = orders.groupBy("order_id").agg(F.max(F.struct("loaded_at", *columns)).alias("_last"))
+    return best.select("order_id", *[F.col("_last")[c].alias(c) for c in columns])
+
+
 def cheapest_product_rows(products: DataFrame) -> DataFrame:
     """One row per ``product_id``: the row with the lowest ``unit_price``.
 

@@ -16,7 +16,7 @@ from quarry.operators.profiling import null_profile, string_columns
 from quarry.sources.tables import Tables
 
 SEED = 42
-BANK_RULES = {"age_below_18": "age < 18", "day_negative": "day < 0",
+BANK_RULES = {"age_under_18": "age < 18", "day_negative": "day < 0",
               "duration_negative": "duration < 0", "campaign_negative": "campaign < 0",
               "previous_negative": "previous < 0"}
 LOAN_YES_NO = ["has_mortgage", "has_dependents", "has_cosigner"]
@@ -58,6 +58,18 @@ def bank_rule_flags(contacts: DataFrame) -> DataFrame:
     return row.selectExpr(f"stack({len(BANK_RULES)}, {body}) AS (rule, broken)")
 
 
+def contact_rule_checks(contacts: DataFrame) -> DataFrame:
+    """Rows left after cleaning that break each value rule; a rule that nothing breaks has 0 failures."""
+    left = contacts.where("coalesce(job, '') != 'unknown' and coalesce(education, '') != 'unknown'")
+    row = left.agg(*[F.count_if(F.expr(rule)).alias(name) for name, rule in BANK_RULES.items()])
+    rules = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).alias("failures")) for name in BANK_RULES]))
+    return row.select(rules.alias("r")).select("r.rule", (F.col("r.failures") > 0).alias("broken"), "r.failures")
+
+
+def run_contact_rule_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return contact_rule_checks(Tables(spark, base_dir).bank_contacts)
+
+
 def bank_missing_before_after(contacts: DataFrame) -> DataFrame:
     """Missing counts per column after the sentinel becomes NULL, before and after cleaning."""
     before = null_profile(fe.sentinel_to_null(contacts)).select(

@@ -26,7 +26,8 @@ DENSITY_TABLE, DENSITY_COLUMN = "passengers", "age"
 WIDTH_TABLE, WIDTH_COLUMN, WIDTH = "bank_contacts", "age", 5.0
 CORRELATION_TABLE = "patients"
 TARGET_CORR_TABLE, TARGET_CORR_LABEL = "loan_applications", "default_flag"
-CROSSTAB_TABLE, CROSSTAB_A, CROSSTAB_B = "patients", "death_event", "anaemia"
+CROSSTAB_TABLE, CROSSTAB_A = "patients", "death_event"
+CROSSTAB_OTHERS = ["anaemia", "diabetes", "high_blood_pressure", "sex", "smoking"]
 BINARY_FEATURES = ["anaemia", "diabetes", "high_blood_pressure", "sex", "smoking"]
 PAIR_TABLE, PAIR_LABEL, PAIR_BINS = "patients", "death_event", 10
 
@@ -213,31 +214,29 @@ def run_target_correlation(spark: SparkSession, base_dir: str, table: str = TARG
     return target_correlation(df, label, prof.numeric_columns(df, exclude=(label,)))
 
 
-def crosstab(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Two-way counts over every pair of seen levels (NULL a level), zero-filled.
+def crosstab(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Two-way counts for each pair of columns over all their seen levels (NULL a level), zero-filled.
 
-    The level lists are bounded by the columns' cardinality; the grid is built
-    by exploding them, and counts are a partial aggregate.
+    One pass over the table counts all pairs. The grid of levels is built from these counts, whose
+    number follows from the columns' levels and not from the rows.
     """
-    sa, sb = F.col(a).cast("string"), F.col(b).cast("string")
-    counts = df.groupBy(sa.alias("a_value"), sb.alias("b_value")).agg(
-        F.count(F.lit(1)).alias("count"))
-    levels = counts.agg(F.collect_set(F.struct(F.col("a_value").alias("v"))).alias("la"),
-                        F.collect_set(F.struct(F.col("b_value").alias("v"))).alias("lb"))
-    grid = (levels.select(F.explode("la").alias("x"), "lb")
-            .select(F.col("x.v").alias("a_value"), F.explode("lb").alias("y"))
-            .select("a_value", F.col("y.v").alias("b_value")))
-    seen = counts.select(F.col("a_value").alias("ca"), F.col("b_value").alias("cb"),
-                         F.col("count").alias("n"))
-    joined = grid.join(seen, F.col("a_value").eqNullSafe(F.col("ca"))
-                       & F.col("b_value").eqNullSafe(F.col("cb")), "left")
-    return joined.select("a_value", "b_value", F.coalesce("n", F.lit(0)).alias("count"))
-
-
-def run_crosstab(spark: SparkSession, base_dir: str, table: str = CROSSTAB_TABLE,
-                 a: str = CROSSTAB_A, b: str = CROSSTAB_B) -> DataFrame:
-    """Death events against anaemia, zero-filled."""
-    return crosstab(Tables(spark, base_dir)[table], a, b)
+    cells = F.array(*[F.struct(F.lit(a).alias("a_column"), F.lit(b).alias("b_column"), F.col(a).cast("string").alias("a_value"),
+                               F.col(b).cast("string").alias("b_value")) for a, b in pairs])
+    counts = df.select(F.explode(cells).alias("c")).groupBy("c.a_column", "c.b_column", "c.a_value", "c.b_value").agg(
+        F.count("*").alias("count"))
+    levels = counts.groupBy("a_column", "b_column").agg(
+        F.collect_set(F.struct("a_value")).alias("a_levels"), F.collect_set(F.struct("b_value")).alias("b_levels"))
+    grid = (levels.withColumn("a", F.explode("a_levels")).withColumn("b", F.explode("b_levels"))
+            .select("a_column", "b_column", "a.a_value", "b.b_value"))
+    keys = ["a_column", "b_column", "a_value", "b_value"]
+    empty = grid.withColumn("count", F.lit(0).cast("bigint"))
+    return counts.unionByName(empty).groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
+def run_crosstab(spark: SparkSession, base_dir: str, table: str = CROSSTAB_TABLE, a: str = CROSSTAB_A,
+                 others: list[str] = CROSSTAB_OTHERS) -> DataFrame:
+    """Death events against every other 0/1 column, zero-filled."""
+    return crosstab(Tables(spark, base_dir)[table], [(a, b) for b in others])
 
 
 def run_pair_grid(spark: SparkSession, base_dir: str, table: str = PAIR_TABLE,
@@ -595,15 +594,11 @@ HISTOGRAM_WIDTH_SQL = (f"SELECT CAST(CEIL({WIDTH_COLUMN} / {WIDTH} - 0.5) * {WID
 CORRELATION_MATRIX_SQL = _corr_sql(CORRELATION_TABLE)
 PAIR_GRID_SQL = _pair_grid_sql(PAIR_TABLE, PAIR_LABEL, PAIR_BINS)
 TARGET_CORRELATION_SQL = _target_corr_sql(TARGET_CORR_TABLE, TARGET_CORR_LABEL)
-CROSSTAB_SQL = f"""
-WITH a AS (SELECT DISTINCT CAST({CROSSTAB_A} AS VARCHAR) AS a_value FROM {CROSSTAB_TABLE}),
-b AS (SELECT DISTINCT CAST({CROSSTAB_B} AS VARCHAR) AS b_value FROM {CROSSTAB_TABLE}),
-c AS (SELECT CAST({CROSSTAB_A} AS VARCHAR) AS a_value, CAST({CROSSTAB_B} AS VARCHAR) AS b_value,
-      COUNT(*) AS n FROM {CROSSTAB_TABLE} GROUP BY 1, 2)
-SELECT a.a_value, b.b_value, COALESCE(c.n, 0) AS count
-FROM a CROSS JOIN b
-LEFT JOIN c ON c.a_value IS NOT DISTINCT FROM a.a_value AND c.b_value IS NOT DISTINCT FROM b.b_value
-"""
+CROSSTAB_SQL = _union([f"""
+SELECT '{CROSSTAB_A}' AS a_column, '{b}' AS b_column, CAST(x.v AS VARCHAR) AS a_value, CAST(y.v AS VARCHAR) AS b_value,
+       (SELECT count(*) FROM {CROSSTAB_TABLE} WHERE {CROSSTAB_A} IS NOT DISTINCT FROM x.v AND {b} IS NOT DISTINCT FROM y.v) AS count
+FROM (SELECT DISTINCT {CROSSTAB_A} AS v FROM {CROSSTAB_TABLE}) x, (SELECT DISTINCT {b} AS v FROM {CROSSTAB_TABLE}) y
+""" for b in CROSSTAB_OTHERS])
 SURVIVAL_RATE_BY_GROUP_SQL = _union([
     f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS level, COUNT(*) AS n, "
     f"AVG(survived) AS rate, "

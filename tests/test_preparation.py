@@ -145,3 +145,13 @@ def test_a_common_value_is_ranked_as_one_row(spark):
     assert len(ranked) == 101 and (ranked[0]["rank"], ranked[0]["count"]) == (0, 900) and ranked[1]["rank"] == 900
     found = {r["p"]: r["v"] for r in ranking.exact_quantiles(rows, "k", "v", [0.5, 0.9, 1.0]).collect()}
     assert found[0.5] == 5.0 and found[1.0] == 999.0 and abs(found[0.9] - (5.0 + 0.1 * 895)) < 1e-6
+
+
+def test_contact_rules_count_failures(spark):
+    rows = [(17, -1, 5, 1, 0, "admin", "primary"), (15, 3, -2, 1, 0, "admin", "primary"), (10, -9, -9, -9, -9, "unknown", "primary"),
+            (10, -9, -9, -9, -9, "admin", "unknown"), (40, 1, 1, 1, 0, "Unknown", "primary")]
+    frame = spark.createDataFrame(rows, "age int, day int, duration int, campaign int, previous int, job string, education string")
+    found = {r.rule: (r.broken, r.failures) for r in pp.contact_rule_checks(frame).collect()}
+    assert found == {"age_under_18": (True, 2), "day_negative": (True, 1), "duration_negative": (True, 1),
+                     "campaign_negative": (False, 0), "previous_negative": (False, 0)}
+    assert {r.failures for r in pp.contact_rule_checks(frame.limit(0)).collect()} == {0}
