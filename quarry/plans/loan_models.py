@@ -6,17 +6,16 @@ from __future__ import annotations
 
 import hashlib
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.classification import (LogisticRegression,
                                        MultilayerPerceptronClassificationModel,
                                        MultilayerPerceptronClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import features as fe
+from quarry.operators.neighbours import nearest_rows
 from quarry.operators.ranking import ranked_rows
 from quarry.operators.sampling import row_hash, split_stratified
 from quarry.plans.preparation import LOAN_NUMERIC, loan_one_hot
@@ -57,14 +56,13 @@ def scored_loans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------------------ SMOTE
 
-def smote(train: DataFrame, feats: list[str], k: int = 5, seed: int = SEED,
-          block_rows: int = 20_000, chunk: int = 32) -> DataFrame:
+def smote(train: DataFrame, feats: list[str], k: int = 5, seed: int = SEED) -> DataFrame:
     """Synthetic minority rows x + u (z - x), z among x's k nearest minority rows.
 
     The wanted count is majority minus minority. Row j of the synthetic set
     takes base row (j mod m) in hash order, neighbour number h(j) mod k and
     u = h'(j), all from hashes of the seed and j. Neighbours are exact,
-    found by the same block-pair search as the k-nearest-neighbour classifier.
+    found by the same search as the k-nearest-neighbour classifier.
     Output: ``row_id, synthetic, default_flag, features`` (array of doubles).
     """
     vec = F.array(*[F.col(c) for c in feats])
@@ -78,7 +76,7 @@ def smote(train: DataFrame, feats: list[str], k: int = 5, seed: int = SEED,
     m, wanted = counts["m"], counts["big"] - counts["m"]
     if m < 2 or wanted <= 0:
         return originals
-    nbrs = _minority_neighbours(minority, min(k, m - 1), block_rows, chunk)
+    nbrs = _minority_neighbours(minority, min(k, m - 1))
     hashed = minority.withColumn("_u", row_hash(seed, F.col("row_id")))
     base = (ranked_rows(hashed.withColumn("_g", F.lit("m")), "_g", ["_u", "row_id"])
             .withColumnRenamed("rank", "_pos").drop("_u", "_g"))
@@ -97,46 +95,12 @@ def smote(train: DataFrame, feats: list[str], k: int = 5, seed: int = SEED,
         F.lit(True).alias("synthetic"), F.lit(1).alias(LABEL), synth.alias("features")))
 
 
-def _minority_neighbours(minority: DataFrame, k: int, block_rows: int, chunk: int
-                         ) -> DataFrame:
-    """Each minority row's k nearest other minority rows: (qid, rank, zx)."""
-    n = minority.count()
-    blocks = max(1, int(np.ceil(n / block_rows)))
-    ref = (minority.select(F.col("row_id").alias("rid"), F.col("x").alias("rx"))
-           .withColumn("_b", F.pmod(F.xxhash64("rid"), F.lit(blocks)))
-           .withColumn("_t", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    qry = (minority.select(F.col("row_id").alias("qid"), F.col("x").alias("qx"))
-           .withColumn("_t", F.pmod(F.xxhash64("qid"), F.lit(blocks)))
-           .withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-
-    def nearest(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        cols = {"qid": [], "rid": [], "dist": []}
-        if not q.empty and not r.empty:
-            rx = np.stack(r["rx"].to_numpy())
-            rid = r["rid"].to_numpy()
-            for start in range(0, len(q), chunk):
-                part = q.iloc[start:start + chunk]
-                qx = np.stack(part["qx"].to_numpy())
-                d = ((qx[:, None, :] - rx[None, :, :]) ** 2).sum(-1)
-                same = part["qid"].to_numpy()[:, None] == rid[None, :]
-                d = np.where(same, np.inf, d)
-                take = min(k, d.shape[1])
-                order = np.lexsort((np.broadcast_to(rid, d.shape), d), axis=1)[:, :take]
-                rows_ = np.repeat(np.arange(len(part)), take)
-                cs = order.ravel()
-                keep = np.isfinite(d[rows_, cs])
-                cols["qid"] += list(part["qid"].to_numpy()[rows_][keep])
-                cols["rid"] += list(rid[cs][keep])
-                cols["dist"] += list(d[rows_, cs][keep])
-        return pd.DataFrame(cols, columns=["qid", "rid", "dist"]).astype(
-            {"qid": "object", "rid": "object", "dist": "float64"})
-
-    cands = qry.groupBy("_t", "_b").cogroup(ref.groupBy("_t", "_b")).applyInPandas(
-        nearest, "qid string, rid string, dist double")
-    w = Window.partitionBy("qid").orderBy("dist", "rid")
-    top = cands.withColumn("rank", F.row_number().over(w) - 1).where(F.col("rank") < k)
-    xs = minority.select(F.col("row_id").alias("rid"), F.col("x").alias("zx"))
-    return top.join(xs, "rid").select("qid", F.col("rank").cast("long"), "zx")
+def _minority_neighbours(minority: DataFrame, k: int) -> DataFrame:
+    """Each minority row's k nearest other minority rows: (qid, rank from 0, zx)."""
+    rows = minority.select(F.col("row_id").alias("rid"), "x")
+    near = nearest_rows(rows.withColumnRenamed("rid", "qid"), rows, k, with_self=False)
+    return (near.join(rows.withColumnRenamed("x", "zx"), "rid")
+            .select("qid", (F.col("rank") - 1).cast("long").alias("rank"), "zx"))
 
 
 def run_oversample_smote(spark: SparkSession, base_dir: str) -> DataFrame:

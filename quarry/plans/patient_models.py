@@ -10,7 +10,6 @@ for the test rows; regressions return ``(patient_id, prediction)``.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -24,6 +23,7 @@ from quarry.functions.stats import t_p_value
 from quarry.operators import features as fe
 from quarry.operators import linear, neural
 from quarry.operators.joins import attach_row
+from quarry.operators.neighbours import nearest_rows
 from quarry.operators.sampling import assign_folds, split_by_hash
 from quarry.sources.tables import Tables
 
@@ -110,55 +110,13 @@ def run_mlp_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
                       (F.col("probability") > 0.5).cast("int").alias("predicted"))
 
 
-def knn_vote(train: DataFrame, test: DataFrame, feats: list[str], k: int = 5,
-             block_rows: int = 20_000, chunk: int = 32, id_col: str = ID) -> DataFrame:
-    """Exact k-nearest-neighbour vote (Euclidean; distance ties to the smaller id).
-
-    Test and training rows are dealt into blocks of about ``block_rows``; each
-    (test block, training block) pair meets once in a cogrouped pandas
-    function that keeps only every test row's k best candidates there, and a
-    final grouping keeps the k best of those. The work is the exact distance
-    count, spread over block pairs; no pair table is ever materialised.
-    """
-    n_train, n_test = train.count(), test.count()
-    tb = max(1, int(np.ceil(n_test / block_rows)))
-    rb = max(1, int(np.ceil(n_train / block_rows)))
-    tr = (train.select(F.col(id_col).alias("nid"), F.col("label").cast("int").alias("nlabel"), *feats)
-          .withColumn("_b", F.pmod(F.xxhash64(F.col("nid")), F.lit(rb)))
-          .withColumn("_t", F.explode(F.sequence(F.lit(0), F.lit(tb - 1)))))
-    te = (test.select(id_col, *feats)
-          .withColumn("_t", F.pmod(F.xxhash64(F.col(id_col)), F.lit(tb)))
-          .withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(rb - 1)))))
-
-    def nearest(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({id_col: pd.Series(dtype="int64"), "nid": pd.Series(dtype="int64"),
-                              "nlabel": pd.Series(dtype="int32"),
-                              "dist": pd.Series(dtype="float64")})
-        if q.empty or r.empty:
-            return empty
-        rx = r[feats].to_numpy(dtype=float)
-        rid = r["nid"].to_numpy()
-        out = []
-        for start in range(0, len(q), chunk):
-            part = q.iloc[start:start + chunk]
-            qx = part[feats].to_numpy(dtype=float)
-            d = ((qx[:, None, :] - rx[None, :, :]) ** 2).sum(-1)
-            take = min(k, d.shape[1])
-            order = np.lexsort((np.broadcast_to(rid, d.shape), d), axis=1)[:, :take]
-            rows = np.repeat(np.arange(len(part)), take)
-            cols = order.ravel()
-            out.append(pd.DataFrame({id_col: part[id_col].to_numpy()[rows], "nid": rid[cols],
-                                     "nlabel": r["nlabel"].to_numpy()[cols],
-                                     "dist": d[rows, cols]}))
-        return pd.concat(out, ignore_index=True)
-
-    cands = te.groupBy("_t", "_b").cogroup(tr.groupBy("_t", "_b")).applyInPandas(
-        nearest, f"{id_col} bigint, nid bigint, nlabel int, dist double")
-    w = Window.partitionBy(id_col).orderBy("dist", "nid")
-    top = cands.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    votes = top.groupBy(id_col).agg(F.avg("nlabel").alias("probability"))
-    return votes.select(id_col, (F.col("probability") > 0.5).cast("int").alias("predicted"),
-                        "probability")
+def knn_vote(train: DataFrame, test: DataFrame, feats: list[str], k: int = 5, id_col: str = ID) -> DataFrame:
+    """Exact k-nearest-neighbour vote (Euclidean; distance ties to the smaller id)."""
+    x = F.array(*[F.col(c).cast("double") for c in feats]).alias("x")
+    near = nearest_rows(test.select(F.col(id_col).alias("qid"), x), train.select(F.col(id_col).alias("rid"), x), k)
+    labels = train.select(F.col(id_col).alias("rid"), F.col("label").cast("int").alias("near_label"))
+    votes = near.join(labels, "rid").groupBy(F.col("qid").alias(id_col)).agg(F.avg("near_label").alias("probability"))
+    return votes.select(id_col, (F.col("probability") > 0.5).cast("int").alias("predicted"), "probability")
 
 
 def run_knn_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
