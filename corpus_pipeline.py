@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bpe import encode_texts
 from quarry.llm.classifier import classify_quality, training_rows
-from quarry.llm.frames import read_table
+from quarry.llm.frames import read_table, set_aside
 from quarry.llm.group_matrix import one_of_each
 from quarry.llm.mixing import mix_sources
 from quarry.llm.relative_parse import remove_repeats
@@ -25,9 +25,9 @@ LEAST_QUALITY = 0.5
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    _, labelled = training_rows(docs, read_table(spark, folder, "labels"))
-    scored = classify_quality(docs, labelled, LEAST_QUALITY)
-    return scored.where("predicted = 1").select(*docs.columns)
+    plain, own = set_aside(docs, "doc_id", "text")
+    _, labelled = training_rows(plain, read_table(spark, folder, "labels"))
+    return classify_quality(plain, labelled, LEAST_QUALITY).where("predicted = 1").select(*own)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,16 +37,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts; other texts stay as they are."""
-    left = remove_repeats(docs, keep_layout=True).withColumnRenamed("kept_text", "text")
+    plain, own = set_aside(docs, "text")
+    left = remove_repeats(plain, keep_layout=True).withColumnRenamed("kept_text", "text").select(*own)
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(*docs.columns)
+    return left
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
+    plain, own = set_aside(docs, "source", "text")
     copies = F.explode(F.array_repeat(F.lit(True), F.col("copies")))
-    return mix_sources(docs).select(*docs.columns, copies.alias("__copy")).drop("__copy")
+    return mix_sources(plain).select(*own, copies.alias("__copy")).drop("__copy")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -31,6 +31,8 @@ INNER_SPACE = re.compile(r" (?=\s|\Z)(?<=\s )")
 VOCABULARY = "byte_bpe_50k.json"
 #: Encoded chunks kept between batches; beyond that, those that the next batch doesn't use are forgotten.
 MEMORY = 250_000
+#: Characters and bytes of ids that these chunks hold at most; a text without spaces is one long chunk.
+MEMORY_BYTES = 64 << 20
 #: Text encoded together; a single longer text is encoded alone.
 BATCH_BYTES = 6 << 20
 
@@ -133,6 +135,7 @@ class Tokenizer:
         self.stops = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, bytes] = dict(self.special)
+        self.held = 0  # characters and bytes in ``known``
 
     def chunks(self, text: str) -> list[str]:
         """Parts of a text that encode alike alone and in place.
@@ -166,14 +169,16 @@ class Tokenizer:
         packed = symbols[kept].astype("<u4").tobytes()
         ids = [packed[start:stop] for start, stop in zip(stops, stops[1:])]
         self.known.update(zip(chain(plain, mixed), ids))
+        self.held += len(joined) + len(packed)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         new: set[str] = set()
         for text in texts:
             new.update(self.chunks(text or ""))
-        if len(self.known) > MEMORY:
+        if len(self.known) > MEMORY or self.held > MEMORY_BYTES:
             self.known = self.special | {c: self.known[c] for c in new if c in self.known}
+            self.held = sum(len(c) + len(ids) for c, ids in self.known.items())
         new.difference_update(self.known)
         if new:
             self.learn(list(new))

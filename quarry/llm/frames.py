@@ -23,6 +23,21 @@ def with_fields(df: DataFrame, struct: Column, names: list[str]) -> DataFrame:
     return made.select(*kept, *[F.col("__made")[n].alias(n) for n in names])
 
 
+def set_aside(df: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """The table with all columns but the ``used`` ones renamed, and expressions that name them back.
+
+    Operators work on the renamed table, so that no name of a user's column meets one of theirs.
+    """
+    names = [c if c in used else f"__own{i}" for i, c in enumerate(df.columns)]
+    return df.toDF(*names), [F.col(name).alias(c) for name, c in zip(names, df.columns)]
+
+
+def comparable(df: DataFrame) -> list[Column]:
+    """All columns in a form that can be hashed and sorted; those that hold maps become JSON."""
+    return [F.to_json(F.struct(df[f.name])) if "map<" in f.dataType.simpleString() else df[f.name]
+            for f in df.schema]
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -34,5 +49,5 @@ def in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     The block follows from the row's content, so a task that runs again deals its rows alike.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64(*docs.columns), F.lit(1 + size // block_bytes))
+    block = F.pmod(F.xxhash64(*comparable(docs)), F.lit(1 + size // block_bytes))
     return docs.withColumn("__block", block.cast("int"))

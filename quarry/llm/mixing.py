@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.frames import read_table, word_count
+from quarry.llm.frames import comparable, read_table, set_aside, word_count
 from quarry.operators.joins import broadcast_if_small, join_null_safe
 from quarry.session import checkpoint_dir
 
@@ -98,13 +98,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_epochs: f
     ``copies`` is how often the mix repeats the document: 0 to ``max_epochs`` times.
     ``weights`` has one positive ``weight`` per ``source``; without it, ``cyclic_weights``.
     A null text has no words and a null source is a source of its own. Documents with the same
-    text are chosen one by one; only rows that are equal in all columns share one decision. Columns of ``docs`` with the added names are replaced; an empty table gives
-    an empty result. The same rows and seed always give the same mix.
+    text are chosen one by one; only rows that are equal in all columns share one decision.
+    Columns of ``docs`` with the added names are replaced; an empty table gives an empty result. The same rows and seed always give the same mix.
     """
     checkpoint_dir(docs.sparkSession)
-    docs = docs.drop("size", "source_size", "target", "copies")
+    docs, own = set_aside(docs.drop("size", "source_size", "target", "copies"), "source", "text")
     size = word_count(F.col("text"))
-    slot = F.pmod(F.xxhash64(F.lit(seed), *docs.columns), F.lit(SLOTS)).cast("int")
+    slot = F.pmod(F.xxhash64(F.lit(seed), *comparable(docs)), F.lit(SLOTS)).cast("int")
     sized = (docs.withColumn("size", size).withColumn("__slot", slot)
              .withColumn("__class", F.floor(F.log2(F.col("size") + 1)).cast("int")))
     slots = (sized.groupBy("source", F.col("__class").alias("size_class"), F.col("__slot").alias("slot"))
@@ -120,7 +120,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_epochs: f
     mixed = join_null_safe(sized, broadcast_if_small(chosen, BROADCAST_ROWS), ["source", "__class"])
     copies = F.col("whole") + (F.col("__slot") <= F.col("last_slot")).cast("int")
     return (mixed.withColumn("copies", copies)
-            .select(*docs.columns, "size", "source_size", "target", "copies"))
+            .select(*own, "size", "source_size", "target", "copies"))
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:

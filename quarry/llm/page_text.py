@@ -95,7 +95,7 @@ def wrappers(parts: list[Part], size: int, has_article: bool) -> set[int]:
     return found
 
 
-def page_lines(page: str, kept: frozenset[int] = frozenset()) -> tuple[list[str], list[int]]:
+def read_lines(page: str, kept: set[int]) -> tuple[list[str], list[int], set[int]]:
     """The text lines of a page, one per block; each part that is left out is a gap of ''.
 
     Inside an article or main element, a part that is left out opens no gap. ``kept`` has the
@@ -103,6 +103,7 @@ def page_lines(page: str, kept: frozenset[int] = frozenset()) -> tuple[list[str]
 
     On pages without text in an article or main element, the second list numbers the outermost
     container of each line; 0 stands for the body itself and for main headings. Else it is empty.
+    The third has the starts of left-out elements that turn out to hold the article.
     """
     lines, words = [], []
     homes: list[int] = []
@@ -181,7 +182,17 @@ def page_lines(page: str, kept: frozenset[int] = frozenset()) -> tuple[list[str]
     if out_at is None:
         end_line()
     found = wrappers(parts, sum(map(len, lines)), has_article)
-    return page_lines(page, kept | found) if found else (lines, [] if has_article else homes)
+    return lines, [] if has_article else homes, found
+
+
+def page_lines(page: str) -> tuple[list[str], list[int]]:
+    """The text lines of a page and their containers, read again as long as wrappers of the article turn up."""
+    kept: set[int] = set()
+    while True:
+        lines, homes, found = read_lines(page, kept)
+        if not found:
+            return lines, homes
+        kept |= found
 
 
 def between_surge_and_dive(lines: list[str], homes: list[int]) -> list[str]:

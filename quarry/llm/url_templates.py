@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.frames import read_table
+from quarry.llm.frames import read_table, set_aside
 
 #: Host and start of path, with the verdict for the pages below; the longest that fits wins.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
@@ -106,8 +106,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFra
     rows are judged alike; columns of ``pages`` with the added names are replaced.
     """
     rules = RULES if rules is None else rules
-    added = {"host", "path", "rule", "template", "verdict", "label", "learned", "literals"}
-    pages = pages.select(*[pages[c] for c in pages.columns if c.lower() not in added])
+    added = {"host", "path", "rule", "template", "verdict"}
+    pages, own = set_aside(pages.select(*[pages[c] for c in pages.columns if c.lower() not in added]), "url")
     split = pages.withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
     ruled = split.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     said = F.lit(None).cast("string")
@@ -117,7 +117,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFra
     learned = template_verdicts(placed.select("host", "template", "label"))
     return (placed.join(learned, ["host", "template"], "left")
             .withColumn("verdict", F.coalesce(said, "learned"))
-            .select(*pages.columns, "host", "path", "rule", "template", "verdict"))
+            .select(*own, "host", "path", "rule", "template", "verdict"))
 
 
 def run_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
