@@ -6,10 +6,11 @@ every member, so only groups that reach the threshold are opened and their membe
 A group whose members are all connected with the text already is passed over, so a large
 family of near copies costs about one comparison per text.
 
-Texts meet through cells. The shingles of a text are dealt by hash range into somewhat more
-parts than two linked texts of its size can have differences, so that two linked texts agree
-on a whole part. Each text joins the text it shares most parts with, which gives families.
-Large families are split into batches, and batches that share a cell are also searched together.
+Texts meet through cells. The shingles of a text are dealt by hash range into triples of parts,
+somewhat more than half as many as two linked texts of its size can have differences, so that
+two linked texts agree on two parts of a triple. Each text joins the text it shares most cells
+with, which gives families. Large families are split into batches. Batches that share a cell are
+also searched together: all of them at once, or two at a time where they hold much text.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
-from quarry.llm.frames import read_table
+from quarry.llm.frames import comparable, read_table, set_aside
+from quarry.llm.recurring import LOW, codes_of, pack, unpack
 from quarry.llm.words import (U64, blocks, mix, range_hashes, row_numbers, span_hashes, text_buffers,
                               window_hashes, word_spans)
 from quarry.operators.joins import broadcast_if_small
@@ -32,6 +34,8 @@ from quarry.session import checkpoint_dir
 GROUP = 32
 #: Text in a batch of a family, and of all batches that are sent to a task together.
 BATCH_BYTES, BLOCK_BYTES = 1 << 20, 4 << 20
+#: Text whose cells one task compares.
+PART_BYTES = 16 << 20
 #: Text hashes sent to all executors at most (16 bytes each); above, Spark shuffles.
 BROADCAST_ROWS = 1_000_000
 
@@ -68,9 +72,10 @@ def cells(tokens: np.ndarray, rows: np.ndarray, percent: int) -> Iterator[tuple[
 
     Two texts whose similarity is at least ``percent`` have a hash in common. Sizes fall into levels
     so that two linked texts are at most one level apart; each text is cut for its own level
-    and the next. At a level, linked texts differ in at most ``differences`` shingles. The rest
-    of the parts agree; ``spare`` of them may be empty. A text with more empty parts also gives
-    the shingles of its prefix, one of which a linked text of that kind must share.
+    and the next. At a level, linked texts differ in at most ``differences`` shingles, so at least
+    ``spare`` + 1 of the triples of parts hold one difference at most and agree on two parts; each
+    cell is two parts of a triple. A text with more than ``spare`` triples that have an empty pair
+    also gives the shingles of its prefix, one of which a linked text of that kind must share.
     """
     size = np.diff(rows)
     limits = [1]
@@ -82,35 +87,88 @@ def cells(tokens: np.ndarray, rows: np.ndarray, percent: int) -> Iterator[tuple[
     prefix = size + size * -percent // 100 + 1  # all but the part that must agree, and one more
     for level in (own, own + 1):
         differences = 2 * np.array(limits)[level] * (100 - percent) // (100 + percent)
-        spare = 2 + differences // 8
-        parts = differences + 1 + spare
-        part = ((tokens >> U64(32)) * parts[owner].astype(U64)) >> U64(32)
-        first = np.ones(len(tokens), bool)
-        first[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
-        first = np.flatnonzero(first)
-        text = owner[first]
+        spare = 1 + differences // 32
+        triples = np.where(size > 0, differences // 2 + 1 + spare, 0)
+        before = np.cumsum(triples) - triples
+        part = ((tokens >> U64(32)) * (3 * triples[owner]).astype(U64)) >> U64(32)
+        part = part.astype(np.int64) + 3 * before[owner]
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        sums, filled = np.zeros((triples.sum(), 3), U64), np.zeros((triples.sum(), 3), bool)
         if len(first):
-            tag = mix(part[first] + (level[text].astype(U64) << U64(40)))
-            yield mix(np.add.reduceat(tokens, first) + tag), text
-        sparse = parts - np.bincount(text, minlength=len(size)) > spare
+            sums.ravel()[part[first]] = np.add.reduceat(tokens, first)
+            filled.ravel()[part[first]] = True
+        text = np.repeat(np.arange(len(size)), triples)
+        tag = (np.arange(len(text)) - before[text]).astype(U64) + (level[text].astype(U64) << U64(40))
+        for left_out in range(3):
+            some = np.flatnonzero(filled.sum(axis=1) > filled[:, left_out])
+            pair = sums[some].sum(axis=1, dtype=U64) - sums[some, left_out]
+            yield mix(pair + mix(tag[some] + U64(left_out << 60))), text[some]
+        sparse = np.bincount(text, weights=filled.sum(axis=1) < 2, minlength=len(size)) > spare
         chosen = sparse[owner] & (place < prefix[owner])
         yield mix(tokens[chosen] + mix(level[owner[chosen]].astype(U64) + U64(1 << 32))), owner[chosen]
 
 
+def pack_cells(codes: np.ndarray, text: np.ndarray, keys: np.ndarray, place: int | None) -> pa.RecordBatch:
+    """One row for all cells of a part, from sorted codes: the codes, the texts' keys, and which key has which cell.
+
+    Rows go to the task of their part, or all to ``place``.
+    """
+    part = (codes >> U64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    packed, used, chosen = [], [], []
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(codes)]):
+        texts, which = np.unique(text[start:end], return_inverse=True)
+        packed.append(pack(codes[start:end] & LOW))
+        used.append(keys[texts].tobytes())
+        chosen.append(which.astype("<u2" if len(texts) <= 1 << 16 else "<u4").tobytes())
+    return pa.RecordBatch.from_pydict({
+        "place": part[starts] if place is None else np.full(len(starts), place), "part": part[starts],
+        "codes": pa.array(packed, pa.binary()), "keys": pa.array(used, pa.binary()), "which": pa.array(chosen, pa.binary())})
+
+
+def meet(rows: pa.Table) -> pa.Table:
+    """Texts that share a cell, as (cell, key, pivot), from the packed cells of some parts."""
+    codes, keys = [], []
+    for part, packed, used, which in zip(*[rows[c] for c in ("part", "codes", "keys", "which")]):
+        code = unpack(packed)
+        codes.append(code.astype(U64) | U64(part.as_py() << 32))
+        which = np.frombuffer(which.as_buffer(), "<u2" if len(which.as_buffer()) == 2 * len(code) else "<u4")
+        keys.append(np.frombuffer(used.as_buffer(), np.int64)[which])
+    cell, key = np.concatenate(codes), np.concatenate(keys)
+    order = np.lexsort((key, cell))
+    cell, key = cell[order], key[order]
+    new = np.ones(len(cell), bool)
+    new[1:] = cell[1:] != cell[:-1]
+    pivot = key[np.maximum.accumulate(np.where(new, np.arange(len(cell)), 0))]
+    met = key != pivot
+    return pa.table({"cell": cell[met].view(np.int64), "key": key[met], "pivot": pivot[met]})
+
+
 def shared_cells(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Texts that share a cell, as (cell, key, pivot); the pivot is the text with the least key in it.
+    """Texts that share a cell, as (cell, key, pivot); these links connect all texts of a cell.
 
-    The running minimum needs no more memory for a cell that many texts share.
+    Texts that share a cell within a block of text are linked with the one of them that has the
+    least key, and only that one is sent to the cell's task, so a task gets a cell once per block.
     """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 64 + size // PART_BYTES
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key = batch["key"].to_numpy()
-            for start, end in blocks(batch["text"]):
-                for cell, text in cells(*shingle_sets(batch["text"][start:end], words), percent):
-                    yield pa.RecordBatch.from_pydict({"cell": cell.view(np.int64), "key": key[start:end][text]})
-
-    pivot = F.first("key").over(Window.partitionBy("cell").orderBy("key"))
-    return (texts.mapInArrow(emit, "cell long, key long").withColumn("pivot", pivot).where("key != pivot"))
+            for start, end in blocks(batch["text"], BLOCK_BYTES):
+                keys, first = np.unique(batch["key"][start:end].to_numpy(), return_index=True)
+                found = list(cells(*shingle_sets(batch["text"][start:end].take(pa.array(first)), words), percent))
+                codes, text = codes_of(np.concatenate([x[0] for x in found]), parts), np.concatenate([x[1] for x in found])
+                order = np.lexsort((text, codes))
+                codes, text = codes[order], text[order]
+                new = np.ones(len(codes) + 1, bool)
+                new[1:-1] = codes[1:] != codes[:-1]
+                yield pack_cells(codes[new[:-1]], text[new[:-1]], keys, None)
+                several = ~(new[:-1] & new[1:])
+                yield pack_cells(codes[several], text[several], keys, -1 - int(keys[0] & 0x7FFFFFFF))
+
+    packed = texts.mapInArrow(emit, "place long, part long, codes binary, keys binary, which binary")
+    return packed.groupBy("place").applyInArrow(meet, "cell long, key long, pivot long")
 
 
 def group_links(tokens: np.ndarray, rows: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -178,10 +236,17 @@ def similar_texts(texts: DataFrame, words: int, percent: int) -> DataFrame:
     of_key, of_pivot = (members.select(F.col("key").alias(k), F.col("batch").alias(f"of_{k}")) for k in ("key", "pivot"))
     across = shared.join(of_key, "key").join(of_pivot, "pivot").where("of_key != of_pivot")
     across = across.select("cell", F.explode(F.array("of_key", "of_pivot")).alias("batch")).distinct()
-    pairs = (across.join(across.withColumnRenamed("batch", "other"), "cell").where("batch < other")
+    sizes = members.groupBy("batch").agg(F.sum("bytes").alias("bytes"))
+    of_cell = across.join(sizes, "batch").groupBy("cell").agg(
+        F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("batch")).alias("together"))
+    across = across.join(of_cell, "cell").checkpoint()
+    small = across.where(F.col("bytes") <= BLOCK_BYTES).select("batch", "together").distinct()
+    large = across.where(F.col("bytes") > BLOCK_BYTES).select("cell", "batch")
+    pairs = (large.join(large.withColumnRenamed("batch", "other"), "cell").where("batch < other")
              .select("batch", "other").distinct())
     together = F.xxhash64("batch", "other")
     searched = (pairs.select(F.explode(F.array("batch", "other")).alias("batch"), together.alias("together"))
+                .unionByName(small)
                 .unionByName(members.select("batch", F.col("batch").alias("together")).distinct()))
     placed = members.join(searched, "batch").select("key", "bytes", F.col("together").alias("batch")).checkpoint()
     blocks_needed = 1 + (placed.agg(F.sum("bytes")).first()[0] or 0) // BLOCK_BYTES
@@ -221,11 +286,13 @@ def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     Rows sort by ``doc_id`` and then by their other columns. Wordless documents all stay, but for
     repetitions of the same row.
     """
-    found = with_near_copies(docs, words, percent)
-    alone = F.when(F.col("component").isNull(), F.xxhash64(*docs.columns))
-    order = ["doc_id", *[c for c in docs.columns if c != "doc_id"]]
-    least = found.groupBy("component", alone.alias("alone")).agg(F.min(F.struct(*order)).alias("row"))
-    return least.select(*[F.col("row")[c].alias(c) for c in docs.columns])
+    plain, own = set_aside(docs, "doc_id", "text")
+    found = with_near_copies(plain, words, percent)
+    values = comparable(found.select(*plain.columns))
+    alone = F.when(F.col("component").isNull(), F.xxhash64(*values))
+    least = F.min_by(F.struct(*plain.columns), F.struct("doc_id", *values))
+    rows = found.groupBy("component", alone.alias("alone")).agg(least.alias("row"))
+    return rows.select("row.*").select(*own)
 
 
 def run_near_copies(spark: SparkSession, folder: str) -> DataFrame:
