@@ -10,7 +10,8 @@ Texts meet through cells. The shingles of a text are dealt by hash range into tr
 somewhat more than half as many as two linked texts of its size can have differences, so that
 two linked texts agree on two parts of a triple. Each text joins the text it shares most cells
 with, which gives families. Large families are split into batches. Batches that share a cell are
-also searched together: all of them at once, or two at a time where they hold much text.
+also searched together: all of them at once, or two at a time where they hold much text. Short
+sketches first tell which of their texts could link at all, and only these are sent there.
 """
 
 from __future__ import annotations
@@ -35,7 +36,9 @@ GROUP = 32
 #: Text in a batch of a family, and of all batches that are sent to a task together.
 BATCH_BYTES, BLOCK_BYTES = 1 << 20, 4 << 20
 #: Text whose cells one task compares.
-PART_BYTES = 16 << 20
+PART_BYTES = 32 << 20
+#: Text whose sketches, about a tenth of it, one task compares.
+SKETCH_BYTES = 32 << 20
 #: Text hashes sent to all executors at most (16 bytes each); above, Spark shuffles.
 BROADCAST_ROWS = 1_000_000
 
@@ -217,6 +220,61 @@ def batch_links(placed: DataFrame, words: int, percent: int) -> DataFrame:
     return placed.groupBy("block").applyInArrow(search, "a long, b long")
 
 
+def sketches(texts: DataFrame, words: int) -> DataFrame:
+    """For each text (key, text), its number of shingles and one byte per part of them: the sum of their hashes.
+
+    Parts are hash ranges of about two or three shingles. Their number is a power of two, so that
+    neighbouring bytes can be added up for a comparison with a smaller text.
+    """
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in blocks(batch["text"]):
+                tokens, rows = shingle_sets(batch["text"][start:end], words)
+                size, owner = np.diff(rows), row_numbers(rows)
+                parts = 1 << np.ceil(np.log2(np.maximum(size / 3, 1))).astype(int)
+                ends = np.cumsum(parts)
+                part = (ends - parts)[owner] + (((tokens >> U64(32)) * parts[owner].astype(U64)) >> U64(32)).astype(int)
+                sums = np.bincount(part, weights=tokens & U64(255), minlength=ends[-1]).astype(int).astype(np.uint8)
+                yield pa.RecordBatch.from_pydict({
+                    "key": batch["key"][start:end], "shingles": size,
+                    "sums": pa.array([sums[a:b].tobytes() for a, b in zip(ends - parts, ends)], pa.binary())})
+
+    return texts.mapInArrow(sketch, "key long, shingles long, sums binary")
+
+
+def may_link(size: np.ndarray, batch: np.ndarray, sums: list[bytes], percent: int) -> np.ndarray:
+    """True for texts that could link with one of another batch, judged by their sketches.
+
+    A shingle that only one of two texts has changes one part at most, so linked texts never
+    differ in more parts than in shingles.
+    """
+    found, widths = np.zeros(len(size), bool), np.array([len(x) for x in sums])
+    for width in np.unique(widths).tolist():
+        near = np.flatnonzero((widths == width) | (widths == 2 * width))  # linked texts are no further apart
+        parts = np.stack([np.frombuffer(sums[i], np.uint8).reshape(width, -1).sum(axis=1, dtype=np.uint8) for i in near])
+        for at in np.flatnonzero(widths[near] == width).tolist():
+            differ = np.count_nonzero(parts != parts[at], axis=1)
+            close = (100 + percent) * differ <= (100 - percent) * (size[near] + size[near[at]])
+            close &= 100 * np.minimum(size[near], size[near[at]]) >= percent * np.maximum(size[near], size[near[at]])
+            close &= batch[near] != batch[near[at]]
+            if close.any():
+                found[near[close]] = found[near[at]] = True
+    return found
+
+
+def likely_members(sets: DataFrame, percent: int) -> DataFrame:
+    """The texts of each set of batches that may link across them, from rows (block, together, batch, key, shingles, sums)."""
+    def choose(table: pa.Table) -> pa.Table:
+        table = table.sort_by("together")
+        together, size, batch = (table[c].to_numpy() for c in ("together", "shingles", "batch"))
+        sums = table["sums"].to_pylist()
+        cuts = [0, *(np.flatnonzero(np.diff(together)) + 1).tolist(), len(together)]
+        chosen = np.concatenate([may_link(size[a:b], batch[a:b], sums[a:b], percent) for a, b in zip(cuts[:-1], cuts[1:])])
+        return table.select(["key", "together"]).filter(pa.array(chosen))
+
+    return sets.groupBy("block").applyInArrow(choose, "key long, together long")
+
+
 def similar_texts(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Classes of linked texts, as (key, component), from rows (key, text) with equal keys for equal texts."""
     shared = shared_cells(texts, words, percent).checkpoint()
@@ -245,10 +303,14 @@ def similar_texts(texts: DataFrame, words: int, percent: int) -> DataFrame:
     pairs = (large.join(large.withColumnRenamed("batch", "other"), "cell").where("batch < other")
              .select("batch", "other").distinct())
     together = F.xxhash64("batch", "other")
-    searched = (pairs.select(F.explode(F.array("batch", "other")).alias("batch"), together.alias("together"))
-                .unionByName(small)
-                .unionByName(members.select("batch", F.col("batch").alias("together")).distinct()))
-    placed = members.join(searched, "batch").select("key", "bytes", F.col("together").alias("batch")).checkpoint()
+    sets = pairs.select(F.explode(F.array("batch", "other")).alias("batch"), together.alias("together")).unionByName(small)
+    sets = members.join(sets, "batch").checkpoint()
+    sketch_blocks = 1 + (sets.agg(F.sum("bytes")).first()[0] or 0) // SKETCH_BYTES
+    block = F.pmod("together", F.lit(sketch_blocks)).alias("block")
+    likely = likely_members(sets.join(sketches(met, words), "key")
+                            .select(block, "together", "batch", "key", "shingles", "sums"), percent)
+    placed = (likely.join(members.select("key", "bytes"), "key").select("key", "bytes", F.col("together").alias("batch"))
+              .unionByName(members.select("key", "bytes", "batch")).checkpoint())
     blocks_needed = 1 + (placed.agg(F.sum("bytes")).first()[0] or 0) // BLOCK_BYTES
     block = F.pmod("batch", F.lit(blocks_needed)).alias("block")
     return components(batch_links(placed.join(met, "key").select(block, "batch", "key", "text"), words, percent))
