@@ -10,8 +10,8 @@ Texts meet through cells. The shingles of a text are dealt by hash range into tr
 somewhat more than half as many as two linked texts of its size can have differences, so that
 two linked texts agree on two parts of a triple. Each text joins the text it shares most cells
 with, which gives families. Large families are split into batches. Batches that share a cell are
-also searched together: all of them at once, or two at a time where they hold much text. Short
-sketches first tell which of their texts could link at all, and only these are sent there.
+also searched together: the texts of the cell at once, or two batches at a time where they hold
+much text. Short sketches first tell which of their texts could link at all, and only these are sent there.
 """
 
 from __future__ import annotations
@@ -298,13 +298,14 @@ def similar_texts(texts: DataFrame, words: int, percent: int) -> DataFrame:
     of_cell = across.join(sizes, "batch").groupBy("cell").agg(
         F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("batch")).alias("together"))
     across = across.join(of_cell, "cell").checkpoint()
-    small = across.where(F.col("bytes") <= BLOCK_BYTES).select("batch", "together").distinct()
+    small = across.where(F.col("bytes") <= BLOCK_BYTES).select("cell", "together").distinct()
+    small = shared.join(small, "cell").select(F.explode(F.array("key", "pivot")).alias("key"), "together").distinct()
     large = across.where(F.col("bytes") > BLOCK_BYTES).select("cell", "batch")
     pairs = (large.join(large.withColumnRenamed("batch", "other"), "cell").where("batch < other")
              .select("batch", "other").distinct())
     together = F.xxhash64("batch", "other")
-    sets = pairs.select(F.explode(F.array("batch", "other")).alias("batch"), together.alias("together")).unionByName(small)
-    sets = members.join(sets, "batch").checkpoint()
+    sets = pairs.select(F.explode(F.array("batch", "other")).alias("batch"), together.alias("together"))
+    sets = members.join(sets, "batch").unionByName(members.join(small, "key")).checkpoint()
     sketch_blocks = 1 + (sets.agg(F.sum("bytes")).first()[0] or 0) // SKETCH_BYTES
     block = F.pmod("together", F.lit(sketch_blocks)).alias("block")
     likely = likely_members(sets.join(sketches(met, words), "key")
