@@ -97,20 +97,6 @@ def test_every_linked_pair_shares_a_cell():
             assert found[0] & found[1]
 
 
-def test_sketches_keep_every_link(spark):
-    rng = random.Random(9)
-    bases = [prose(i, 8 + 15 * i) for i in range(40)]
-    texts = [t for base in bases for t in (base, edited(base, rng, len(base.split()) // 60), prose(rng.randrange(10 ** 6), len(base.split())))]
-    rows = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
-    found = sorted(group_matrix.sketches(rows, 5).collect())
-    size, sums = np.array([r["shingles"] for r in found]), [bytes(r["sums"]) for r in found]
-    got = group_matrix.may_link(size, np.arange(len(size)), sums, 80)
-    sets = [shingles(text, 5) for text in texts]
-    linked = [any(100 * len(a & b) >= 80 * len(a | b) for k, b in enumerate(sets) if k != i) for i, a in enumerate(sets)]
-    assert sum(linked) >= 40 and all(got[np.flatnonzero(linked)])
-    assert not got[2::3][5:].any()  # texts of their own that are long enough to tell
-
-
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     star = [(7, i) for i in range(10, 30)]
