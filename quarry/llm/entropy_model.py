@@ -1,11 +1,18 @@
 """Language-model scores from a hashed maximum-entropy model with class-factored softmax.
 
 Words fall into a few classes by their endings. The chance of a word is the chance of its class
-after the words before it, times the chance of the word within its class. The class softmax
-has hashed features: the word before, the pair before, and the words two and three back
-(skips). All partitions improve the weights by gradient steps on their own part of the corpus;
-Spark sums the updates. Within a class, a softmax with one feature per word has its optimum at
-the relative counts, so those are counted exactly over the corpus.
+after the words before it, times the chance of the word within its class.
+
+The class softmax has hashed features: the word before, the pair before, and the words two and
+three back (skips). All partitions improve its weights by gradient steps on their own part of
+the corpus; Spark sums the updates.
+
+The softmax within a class has a feature for every word, and for every word after the one and
+the two words before it, so it grows with the corpus. A feature seen n times after a context
+weighs log(1 + n / (PRIOR * chance without it)), which gives smoothed relative counts. The
+softmax's denominator then follows from how often the context was followed by the class, and no
+other word of the class is looked at. These counts are summed in shards, of which there are as
+many as the corpus needs; every block of texts gets back the counts of its own features.
 """
 
 from __future__ import annotations
@@ -30,8 +37,12 @@ FEATURES = 4
 #: Passes over the training texts, and tokens in a gradient step.
 ROUNDS = 2
 STEP_TOKENS = 1 << 16
-#: Text that is scored together with the counts of its words.
-BLOCK_BYTES = 12 << 20
+#: Text that is scored together with the counts of its features.
+BLOCK_BYTES = 6 << 20
+#: Text for which the corpus gets one more shard of counts, and the n-gram buckets of a shard.
+SHARD_BYTES, SHARD_BUCKETS = 4 << 20, 1 << 23
+#: Occurrences that the chance without a context counts for.
+PRIOR = 50.0
 END = U64(0x5DEECE66D)
 LOWER = np.arange(256)
 LOWER[65:91] += 32
@@ -56,8 +67,8 @@ def read_tokens(column: pa.Array) -> Tokens:
                   np.insert(classes, rows[1:], 0), rows + np.arange(len(rows)))
 
 
-def context(tokens: Tokens) -> np.ndarray:
-    """Feature buckets of every token, one row per feature; nothing reaches into another text."""
+def words_back(tokens: Tokens) -> list[np.ndarray]:
+    """The words one, two and three places before every token, 0 where the text starts later."""
     count = len(tokens.words)
     place = np.arange(count) - np.repeat(tokens.rows[:-1], np.diff(tokens.rows))
     back = []
@@ -65,10 +76,25 @@ def context(tokens: Tokens) -> np.ndarray:
         earlier = np.zeros(count, U64)
         earlier[step:] = tokens.words[:-step] if count > step else 0
         back.append(np.where(place >= step, earlier, U64(0)))
+    return back
+
+
+def context(tokens: Tokens) -> np.ndarray:
+    """Feature buckets of every token for the class softmax, one row per feature."""
+    back = words_back(tokens)
     values = [back[0], back[0] * U64(3) + back[1], back[1], back[2]]
     return np.stack([(mix(v) % U64(BUCKETS)).astype(np.int64) + i * BUCKETS for i, v in enumerate(values)])
 
 
+def ngrams(tokens: Tokens, shards: int) -> np.ndarray:
+    """Buckets of every token's n-grams, in four runs: one word back with the word and with its class, then two."""
+    back = words_back(tokens)
+    pair = mix(back[0] * U64(3) + back[1]) + U64(1)
+    classes = BYTE_VALUES[tokens.classes]
+    values = [back[0] * U64(5) + tokens.words, back[0] * U64(7) + classes, pair * U64(5) + tokens.words, pair * U64(7) + classes]
+    return np.concatenate([mix(v) % U64(shards * SHARD_BUCKETS) for v in values])
+
+
 def class_chances(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
     """Softmax over the classes for each column of feature buckets."""
     scores = weights[found[0]]
@@ -138,10 +164,63 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.first("class").alias("class"), F.sum("own").alias("count"))
 
 
-def block_words(group: pa.Table) -> pa.Table:
-    """The distinct words of one block of texts."""
-    word = np.unique(np.concatenate([read_tokens(group["text"]).words, np.zeros(0, U64)]))
-    return pa.table({"__block": np.full(len(word), group["__block"][0].as_py(), np.int32), "word": word.view(np.int64)})
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all low bytes first, so that small numbers compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``packed`` turned into bytes."""
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def distinct(values: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in ascending order, and how many of each are ``learned``."""
+    found, at = np.unique(values, return_inverse=True)
+    return found, np.bincount(at, learned, len(found)).astype(np.uint32)
+
+
+def feature_counts(placed: DataFrame, shards: int) -> DataFrame:
+    """Occurrences in the learned texts of each block's words and n-grams, as (__block, shard, words, ngrams).
+
+    Counts come in the order of a block's distinct values. Words are told apart by 64 bits and
+    dealt to shards by ranges of them; each shard has its own range of n-gram buckets.
+    """
+    edges = np.array([-(-(i << 32) // shards) << 32 for i in range(1, shards)], U64)
+
+    def ask(block: pa.Table) -> pa.Table:
+        tokens = read_tokens(block["text"])
+        learned = np.repeat(~block["__held"].to_numpy(), np.diff(tokens.rows))
+        word, own = distinct(tokens.words, learned)
+        bucket, seen = distinct(ngrams(tokens, shards), np.tile(learned, 4))
+        word_cuts = [0, *np.searchsorted(word, edges).tolist(), len(word)]
+        cuts = np.searchsorted(bucket, np.arange(shards + 1, dtype=U64) * U64(SHARD_BUCKETS)).tolist()
+        rows = []
+        for shard in range(shards):
+            some, part = slice(*word_cuts[shard:shard + 2]), slice(*cuts[shard:shard + 2])
+            if some.start < some.stop or part.start < part.stop:
+                place = (bucket[part] - U64(shard * SHARD_BUCKETS)).astype(np.uint32)
+                rows.append((shard, packed(word[some]), packed(own[some]), packed(np.diff(place, prepend=np.uint32(0))), packed(seen[part])))
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 4])]
+        number = pa.array(np.full(len(rows), block["__block"][0].as_py(), np.int32))
+        return pa.Table.from_arrays([number, *columns], ["__block", "shard", "word", "own", "place", "seen"])
+
+    def answer(shard: pa.Table) -> pa.Table:
+        total = np.zeros(SHARD_BUCKETS, np.int64)
+        places = [np.cumsum(unpacked(p.as_py(), np.uint32)) for p in shard["place"]]
+        for place, seen in zip(places, shard["seen"]):
+            total[place] += unpacked(seen.as_py(), np.uint32)
+        words = [unpacked(w.as_py(), U64) for w in shard["word"]]
+        _, at = np.unique(np.concatenate(words), return_inverse=True)
+        own = np.concatenate([unpacked(n.as_py(), np.uint32) for n in shard["own"]])
+        count = np.bincount(at, own).astype(np.int64)[at]
+        parts = np.split(count, np.cumsum([len(w) for w in words])[:-1])
+        return pa.table({"__block": shard["__block"], "shard": shard["shard"], "words": pa.array(map(packed, parts), pa.binary()),
+                         "ngrams": pa.array([packed(total[p]) for p in places], pa.binary())})
+
+    asked = placed.groupBy("__block").applyInArrow(ask, "__block int, shard int, word binary, own binary, place binary, seen binary")
+    return asked.groupBy("shard").applyInArrow(answer, "__block int, shard int, words binary, ngrams binary")
 
 
 def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -158,12 +237,10 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
                        F.coalesce(held_out, F.lit(False)).alias("__held"))
     checkpoint_dir(docs.sparkSession)
     placed = in_blocks(docs, BLOCK_BYTES)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = 1 + size // SHARD_BYTES
     weights = docs.sparkSession.sparkContext.broadcast(train_classes(docs.where(~F.col("__held"))))
-    counts = word_counts(docs.where(~F.col("__held"))).checkpoint()
-    of_class = counts.groupBy("class").agg(F.sum("count"), F.count("*")).collect()
-    # Both uses of the placed texts share one shuffle.
-    words = (placed.groupBy("__block").applyInArrow(block_words, "__block int, word long")
-             .join(counts.select("word", "count"), "word"))
+    of_class = word_counts(docs.where(~F.col("__held"))).groupBy("class").agg(F.sum("count"), F.count("*")).collect()
     tokens_of, types_of = np.zeros(CLASSES), np.zeros(CLASSES)
     for number, tokens, types in of_class:
         tokens_of[number], types_of[number] = tokens, types
@@ -171,21 +248,23 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
     kept = [f for f in docs.schema if f.name not in ("text", "__held")]
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        tokens = read_tokens(texts["text"])
-        word, number = known["word"].to_numpy().view(U64), known["count"].to_numpy()
-        order = np.argsort(word)
-        word, number = np.append(word[order], U64(0)), np.append(number[order], 0)
-        at = np.searchsorted(word[:-1], tokens.words)
-        count = np.where(word[at] == tokens.words, number[at], 0)
+        tokens, known = read_tokens(texts["text"]), known.sort_by("shard")
+        counts = []
+        for values, name in ((tokens.words, "words"), (ngrams(tokens, shards), "ngrams")):
+            _, at = np.unique(values, return_inverse=True)
+            counts.append(np.concatenate([unpacked(c.as_py(), np.int64) for c in known[name]])[at])
+        count, after = counts[0], counts[1].reshape(4, -1)
         found = context(tokens)
         chance = np.empty(len(count))
         for start in range(0, len(count), STEP_TOKENS):
             own = tokens.classes[start:start + STEP_TOKENS]
             chances = class_chances(weights.value, found[:, start:start + STEP_TOKENS])
             chance[start:start + STEP_TOKENS] = chances[np.arange(len(own)), own]
-        inside = np.log10(count + 1.0) - np.log10(tokens_of + types_of + 1)[tokens.classes]
+        inside = (count + 1.0) / (tokens_of + types_of + 1)[tokens.classes]
+        for with_word, with_class in (after[:2], after[2:]):  # features that share a bucket may exceed their class
+            inside = (np.minimum(with_word, with_class) + PRIOR * inside) / (with_class + PRIOR)
         base = np.log10(count + 1.0) - np.log10(total + distinct + 1)
-        sums = [np.add.reduceat(x, tokens.rows[:-1]) for x in (count > 0, base, np.log10(chance) + inside)]
+        sums = [np.add.reduceat(x, tokens.rows[:-1]) for x in (count > 0, base, np.log10(chance * inside))]
         made = {f.name: texts[f.name] for f in kept}
         return pa.table(made | {"n_tokens": np.diff(tokens.rows), "n_known": sums[0].astype(np.int64),
                                 "train_tokens": np.full(texts.num_rows, total), "base_score": sums[1], "score": sums[2]})
@@ -193,7 +272,8 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
     schema = StructType(list(kept))
     for name in added:
         schema = schema.add(name, "double" if "score" in name else "long")
-    return placed.groupBy("__block").cogroup(words.groupBy("__block")).applyInArrow(score, schema)
+    # Both uses of the placed texts share one shuffle.
+    return placed.groupBy("__block").cogroup(feature_counts(placed, shards).groupBy("__block")).applyInArrow(score, schema)
 
 
 def run_language_scores(spark: SparkSession, folder: str) -> DataFrame:
