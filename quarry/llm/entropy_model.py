@@ -7,8 +7,8 @@ The class softmax has hashed features: the word before, the pair before, and the
 three back (skips). All partitions improve its weights by gradient steps on their own part of
 the corpus; Spark sums the updates.
 
-The softmax within a class has a feature for every word, and for every word after the one and
-the two words before it, so it grows with the corpus. A feature seen n times after a context
+The softmax within a class has a feature for every word and for every pair of a word and the one
+before it, so it grows with the corpus. A feature seen n times after a context
 weighs log(1 + n / (PRIOR * chance without it)), which gives smoothed relative counts. The
 softmax's denominator then follows from how often the context was followed by the class, and no
 other word of the class is looked at. These counts are summed in shards, of which there are as
@@ -42,7 +42,7 @@ BLOCK_BYTES = 6 << 20
 #: Text for which the corpus gets one more shard of counts, and the n-gram buckets of a shard.
 SHARD_BYTES, SHARD_BUCKETS = 4 << 20, 1 << 23
 #: Occurrences that the chance without a context counts for.
-PRIOR = 50.0
+PRIOR = 8.0
 END = U64(0x5DEECE66D)
 LOWER = np.arange(256)
 LOWER[65:91] += 32
@@ -67,12 +67,12 @@ def read_tokens(column: pa.Array) -> Tokens:
                   np.insert(classes, rows[1:], 0), rows + np.arange(len(rows)))
 
 
-def words_back(tokens: Tokens) -> list[np.ndarray]:
-    """The words one, two and three places before every token, 0 where the text starts later."""
+def words_back(tokens: Tokens, most: int) -> list[np.ndarray]:
+    """The words one to ``most`` places before every token, 0 where the text starts later."""
     count = len(tokens.words)
     place = np.arange(count) - np.repeat(tokens.rows[:-1], np.diff(tokens.rows))
     back = []
-    for step in (1, 2, 3):
+    for step in range(1, most + 1):
         earlier = np.zeros(count, U64)
         earlier[step:] = tokens.words[:-step] if count > step else 0
         back.append(np.where(place >= step, earlier, U64(0)))
@@ -81,17 +81,15 @@ def words_back(tokens: Tokens) -> list[np.ndarray]:
 
 def context(tokens: Tokens) -> np.ndarray:
     """Feature buckets of every token for the class softmax, one row per feature."""
-    back = words_back(tokens)
+    back = words_back(tokens, 3)
     values = [back[0], back[0] * U64(3) + back[1], back[1], back[2]]
     return np.stack([(mix(v) % U64(BUCKETS)).astype(np.int64) + i * BUCKETS for i, v in enumerate(values)])
 
 
 def ngrams(tokens: Tokens, shards: int) -> np.ndarray:
-    """Buckets of every token's n-grams, in four runs: one word back with the word and with its class, then two."""
-    back = words_back(tokens)
-    pair = mix(back[0] * U64(3) + back[1]) + U64(1)
-    classes = BYTE_VALUES[tokens.classes]
-    values = [back[0] * U64(5) + tokens.words, back[0] * U64(7) + classes, pair * U64(5) + tokens.words, pair * U64(7) + classes]
+    """Buckets of the word before every token together with the token, then together with its class."""
+    before = words_back(tokens, 1)[0]
+    values = [before * U64(5) + tokens.words, before * U64(7) + BYTE_VALUES[tokens.classes]]
     return np.concatenate([mix(v) % U64(shards * SHARD_BUCKETS) for v in values])
 
 
@@ -193,7 +191,7 @@ def feature_counts(placed: DataFrame, shards: int) -> DataFrame:
         tokens = read_tokens(block["text"])
         learned = np.repeat(~block["__held"].to_numpy(), np.diff(tokens.rows))
         word, own = distinct(tokens.words, learned)
-        bucket, seen = distinct(ngrams(tokens, shards), np.tile(learned, 4))
+        bucket, seen = distinct(ngrams(tokens, shards), np.tile(learned, 2))
         word_cuts = [0, *np.searchsorted(word, edges).tolist(), len(word)]
         cuts = np.searchsorted(bucket, np.arange(shards + 1, dtype=U64) * U64(SHARD_BUCKETS)).tolist()
         rows = []
@@ -253,7 +251,7 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
         for values, name in ((tokens.words, "words"), (ngrams(tokens, shards), "ngrams")):
             _, at = np.unique(values, return_inverse=True)
             counts.append(np.concatenate([unpacked(c.as_py(), np.int64) for c in known[name]])[at])
-        count, after = counts[0], counts[1].reshape(4, -1)
+        count, (with_word, with_class) = counts[0], counts[1].reshape(2, -1)
         found = context(tokens)
         chance = np.empty(len(count))
         for start in range(0, len(count), STEP_TOKENS):
@@ -261,8 +259,8 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
             chances = class_chances(weights.value, found[:, start:start + STEP_TOKENS])
             chance[start:start + STEP_TOKENS] = chances[np.arange(len(own)), own]
         inside = (count + 1.0) / (tokens_of + types_of + 1)[tokens.classes]
-        for with_word, with_class in (after[:2], after[2:]):  # features that share a bucket may exceed their class
-            inside = (np.minimum(with_word, with_class) + PRIOR * inside) / (with_class + PRIOR)
+        # A pair that shares its bucket may seem to occur more often than its class.
+        inside = (np.minimum(with_word, with_class) + PRIOR * inside) / (with_class + PRIOR)
         base = np.log10(count + 1.0) - np.log10(total + distinct + 1)
         sums = [np.add.reduceat(x, tokens.rows[:-1]) for x in (count > 0, base, np.log10(chance * inside))]
         made = {f.name: texts[f.name] for f in kept}
