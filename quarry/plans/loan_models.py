@@ -19,7 +19,7 @@ from quarry.operators.neighbours import nearest_rows
 from quarry.operators.ranking import ranked_rows
 from quarry.operators.sampling import row_hash, split_stratified
 from quarry.plans.preparation import LOAN_NUMERIC, loan_one_hot
-from quarry.session import scratch_path
+from quarry.session import checkpoint_dir, scratch_path
 from quarry.sources.tables import Tables
 
 SEED = 42
@@ -70,7 +70,8 @@ def smote(train: DataFrame, feats: list[str], k: int = 5, seed: int = SEED) -> D
                         vec.alias("x"))
     originals = rows.select("row_id", F.lit(False).alias("synthetic"),
                             F.col("y").alias(LABEL), F.col("x").alias("features"))
-    minority = rows.where(F.col("y") == 1)
+    checkpoint_dir(train.sparkSession)
+    minority = rows.where(F.col("y") == 1).checkpoint()  # read by every step of the search
     counts = rows.agg(F.count_if(F.col("y") == 1).alias("m"),
                       F.count_if(F.col("y") == 0).alias("big")).collect()[0]
     m, wanted = counts["m"], counts["big"] - counts["m"]
