@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import metrics as mt
+from quarry.operators.logistic import fit_folds, score_folds
 from quarry.operators.sampling import assign_folds, oversample_minority
 from quarry.plans.preparation import bank_training_rows
 from quarry.sources.tables import Tables
@@ -33,8 +34,8 @@ def encoder(categories=CATEGORIES, numbers=NUMBERS) -> Pipeline:
     """Indexers and indicator vectors for categories, scaled numbers, one vector."""
     stages, parts = [], []
     if categories:
-        stages += [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                   for c in categories]
+        stages.append(StringIndexer(inputCols=list(categories), handleInvalid="keep",
+                                    outputCols=[f"{c}_ix" for c in categories]))
         stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in categories],
                                     outputCols=[f"{c}_oh" for c in categories],
                                     handleInvalid="keep"))
@@ -94,32 +95,24 @@ def run_forest_weighted(spark: SparkSession, base_dir: str) -> DataFrame:
     return weighted_forest(Tables(spark, base_dir).bank_contacts)[0]
 
 
-def repeated_cv(contacts: DataFrame, k: int = 10, repeats: int = 3, workers: int = 4
-                ) -> DataFrame:
+def repeated_cv(contacts: DataFrame, k: int = 10, repeats: int = 3) -> DataFrame:
     """Accuracy and kappa of logistic regression on each held-out fold, plus means.
 
-    Folds are stratified and balanced (see ``assign_folds``); the 30 fits run
-    as concurrent Spark jobs over the persisted training rows.
+    Folds are stratified and balanced (see ``assign_folds``), and all models are fitted together.
+    Without a penalty a model predicts the same however its columns are scaled or numbered, so one
+    encoding serves all folds.
     """
-    train, _ = labelled_split(contacts)
+    train = labelled_split(contacts)[0].persist()
     folds = assign_folds(train, ID, "y", k=k, repeats=repeats, seed=SEED)
-    data = train.withColumn("id", F.col(ID).cast("string")).join(folds, "id").persist()
-    spark = contacts.sparkSession
-
-    def one(job):
-        rep, fold = job
-        fit_on = data.where((F.col("repeat") == rep) & (F.col("fold") != fold))
-        held = data.where((F.col("repeat") == rep) & (F.col("fold") == fold))
-        model = Pipeline(stages=[encoder(), LogisticRegression(regParam=0.0, maxIter=100)]
-                         ).fit(fit_on)
-        m = mt.binary_metrics(_scored(model, held)).first()
-        return (rep, fold, float(m.accuracy), float(m.kappa))
-
-    jobs = [(r, f) for r in range(1, repeats + 1) for f in range(k)]
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        rows = list(pool.map(one, jobs))
+    coded = encoder().fit(train).transform(train).select(F.col(ID).cast("string").alias("id"), "label", "features")
+    data = coded.join(folds, "id").select("repeat", "fold", "label", "features").persist()
+    scored = score_folds(data, fit_folds(data, k, repeats))
+    found = {(m["repeat"], m["fold"]): m for m in mt.binary_metrics(scored, groups=("repeat", "fold")).collect()}
     data.unpersist()
-    out = spark.createDataFrame(rows, "repeat int, fold int, accuracy double, kappa double")
+    train.unpersist()
+    rows = [(r, f, *((found[r, f]["accuracy"], found[r, f]["kappa"]) if (r, f) in found else (0.0, 0.0)))
+            for r in range(1, repeats + 1) for f in range(k)]
+    out = contacts.sparkSession.createDataFrame(rows, "repeat int, fold int, accuracy double, kappa double")
     means = out.agg(F.lit(0).alias("repeat"), F.lit(-1).alias("fold"),
                     F.avg("accuracy").alias("accuracy"), F.avg("kappa").alias("kappa"))
     return out.unionByName(means)
@@ -153,7 +146,7 @@ def recursive_elimination(contacts: DataFrame, k: int = 5, trees: int = 30,
         fit_on = data.where(F.col("fold") != fold)
         model = forest(CATEGORIES, NUMBERS).fit(fit_on)
         imp = model.stages[-1].featureImportances.toArray()
-        one_hot = model.stages[0].stages[len(CATEGORIES)]
+        one_hot = model.stages[0].stages[1]
         sizes = [(c, one_hot.categorySizes[i]) for i, c in enumerate(CATEGORIES)]
         scores, pos = {}, 0
         for c, width in sizes:
