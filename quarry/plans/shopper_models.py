@@ -7,7 +7,7 @@ hash of seed and customer id, so a customer's rows stay in one split. Every
 string column is indexed by frequency and expanded into indicator columns;
 the numeric columns (customer id aside) are filled with their training mean
 where missing and min-max scaled. All of it is fitted on training rows only,
-inside one Spark ML pipeline per model, and the fitted pipelines are saved
+once for both models, and the fitted pipelines are saved
 and reloaded before they score the three splits.
 """
 
@@ -70,16 +70,19 @@ def purchase_amount_models(shoppers: DataFrame, model_dir: str
         "linear": LinearRegression(maxIter=100, regParam=0.0),
         "forest": RandomForestRegressor(numTrees=100, maxDepth=10, seed=SEED),
     }
+    encode = Pipeline(stages=stages).fit(train)
+    coded = encode.transform(train).select("features", "label").persist()
     scored, width = None, None
     for name, estimator in models.items():
         path = f"{model_dir}/{name}"
-        Pipeline(stages=[*stages, estimator]).fit(train).write().overwrite().save(path)
+        PipelineModel([*encode.stages, estimator.fit(coded)]).write().overwrite().save(path)
         fitted = PipelineModel.load(path)
         out = fitted.transform(rows)
         if width is None:
             width = out.schema["features"].metadata["ml_attr"]["num_attrs"]
         part = out.select(F.lit(name).alias("model"), "split", "label", "prediction")
         scored = part if scored is None else scored.unionByName(part)
+    coded.unpersist()
     return regression_metrics(scored, width), profile
 
 

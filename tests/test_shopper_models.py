@@ -3,7 +3,7 @@
 import os
 
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 
 from quarry.plans.shopper_models import purchase_amount_models
 
@@ -46,3 +46,10 @@ def test_models_fit_signal_and_report_each_split(spark, scratch_dir):
     assert missing["size"] == 1 and missing["purchase_amount_usd"] == 1
     reloaded = PipelineModel.load(os.path.join(scratch_dir, "models", "linear"))
     assert reloaded.transform(shoppers).where("prediction IS NULL").count() == 0
+
+
+def test_encoders_are_fitted_once_for_both_models(spark, scratch_dir, monkeypatch):
+    fits, plain = [], Pipeline.fit
+    monkeypatch.setattr(Pipeline, "fit", lambda self, *rows: fits.append(self) or plain(self, *rows))
+    metrics, _ = purchase_amount_models(_shoppers(spark), scratch_dir)
+    assert metrics.count() == 6 and len(fits) == 1
