@@ -6,15 +6,19 @@ every member, so only groups that reach the threshold are opened and their membe
 A group whose members are all connected with the text already is passed over, so a large
 family of near copies costs about one comparison per text.
 
-Texts meet through cells. The shingles of a text are dealt by hash range into somewhat more
-parts than two linked texts of its size can have differences, so that two linked texts agree
-on a whole part. Each text joins the text it shares most parts with, which gives families.
-Large families are split into batches, and batches that share a cell are also searched together.
+Texts meet through cells. The shingles of a text are dealt by hash range into so many parts
+that two linked texts agree on a whole part. For short texts these are somewhat more parts than
+linked texts can have differences. Among the many differences of long texts several fall into
+one part, so fewer parts do. Each text joins the text it shares most parts with, which gives
+families. Large families are split into batches. Of two batches that share cells, the texts that
+share enough of them with the other batch are also searched together.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +35,15 @@ from quarry.session import checkpoint_dir
 #: Texts in a group.
 GROUP = 32
 #: Text in a batch of a family, and of all batches that are sent to a task together.
-BATCH_BYTES, BLOCK_BYTES = 1 << 20, 4 << 20
+BATCH_BYTES, BLOCK_BYTES = 1 << 20, 2 << 20
 #: Text hashes sent to all executors at most (16 bytes each); above, Spark shuffles.
 BROADCAST_ROWS = 1_000_000
+#: Parts that linked texts have in common at least, unless both have many empty ones.
+AGREE = 3
+#: Shingles in a part of a long text that counts, and the chance that linked long texts agree on too few parts.
+PART_SHINGLES, MISS = 3, 1e-12
+#: Batches with more cells in common are searched together as a whole.
+MANY_CELLS = 64
 
 
 def in_order(tokens: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,14 +73,37 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return tokens[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
+@lru_cache(maxsize=None)
+def part_plan(size: int, percent: int) -> tuple[int, int, int]:
+    """How texts of up to ``size`` shingles are cut: parts, how many may be empty, and shingles of a part that counts.
+
+    ``AGREE`` parts more than there are differences are always enough. Differences fall into parts by
+    hash, so with many of them far fewer parts leave as many untouched, but for a chance of ``MISS``.
+    """
+    differences = 2 * size * (100 - percent) // (100 + percent)
+    spare = 2 + differences // 8
+    sure = differences + AGREE + spare
+    parts = np.unique(np.geomspace(1, sure, 400).astype(int))
+    untouched = np.ones(len(parts))
+    for share in (1.0, (percent / 100) ** 2):  # the largest and the smallest texts that are cut this way
+        apart = share * differences / parts
+        common = apart * percent / max(100 - percent, 1)
+        filled = 1 - np.exp(-common) * (1 + common + common ** 2 / 2)  # with PART_SHINGLES or more
+        untouched = np.minimum(untouched, np.exp(-apart) * filled)
+    expected = parts * -np.log1p(-np.minimum(untouched, 0.999))
+    fewer = np.exp(-expected) * sum(expected ** n / math.factorial(n) for n in range(AGREE))
+    enough = parts[fewer <= MISS]
+    return (int(enough[0]), int(enough[0]), PART_SHINGLES) if len(enough) and enough[0] < sure else (sure, spare, 1)
+
+
 def cells(tokens: np.ndarray, rows: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of parts of the texts' shingles, and the text of each.
 
-    Two texts whose similarity is at least ``percent`` have a hash in common. Sizes fall into levels
+    Two texts whose similarity is at least ``percent`` have ``AGREE`` even hashes or an odd one in common. Sizes fall into levels
     so that two linked texts are at most one level apart; each text is cut for its own level
-    and the next. At a level, linked texts differ in at most ``differences`` shingles. The rest
-    of the parts agree; ``spare`` of them may be empty. A text with more empty parts also gives
-    the shingles of its prefix, one of which a linked text of that kind must share.
+    and the next, as ``part_plan`` says. Where parts may be empty only up to a number, a text with
+    more empty ones also gives the shingles of its prefix, one of which a linked text of that kind
+    must share.
     """
     size = np.diff(rows)
     limits = [1]
@@ -81,9 +114,7 @@ def cells(tokens: np.ndarray, rows: np.ndarray, percent: int) -> Iterator[tuple[
     place = np.arange(len(tokens)) - rows[owner]
     prefix = size + size * -percent // 100 + 1  # all but the part that must agree, and one more
     for level in (own, own + 1):
-        differences = 2 * np.array(limits)[level] * (100 - percent) // (100 + percent)
-        spare = 2 + differences // 8
-        parts = differences + 1 + spare
+        parts, spare, least = np.array([part_plan(limit, percent) for limit in limits])[level].reshape(-1, 3).T
         part = ((tokens >> U64(32)) * parts[owner].astype(U64)) >> U64(32)
         first = np.ones(len(tokens), bool)
         first[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
@@ -91,10 +122,11 @@ def cells(tokens: np.ndarray, rows: np.ndarray, percent: int) -> Iterator[tuple[
         text = owner[first]
         if len(first):
             tag = mix(part[first] + (level[text].astype(U64) << U64(40)))
-            yield mix(np.add.reduceat(tokens, first) + tag), text
+            counts = np.diff(first, append=len(tokens)) >= least[text]
+            yield mix(np.add.reduceat(tokens, first) + tag)[counts] & ~U64(1), text[counts]
         sparse = parts - np.bincount(text, minlength=len(size)) > spare
         chosen = sparse[owner] & (place < prefix[owner])
-        yield mix(tokens[chosen] + mix(level[owner[chosen]].astype(U64) + U64(1 << 32))), owner[chosen]
+        yield mix(tokens[chosen] + mix(level[owner[chosen]].astype(U64) + U64(1 << 32))) | U64(1), owner[chosen]
 
 
 def shared_cells(texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -159,6 +191,31 @@ def batch_links(placed: DataFrame, words: int, percent: int) -> DataFrame:
     return placed.groupBy("block").applyInArrow(search, "a long, b long")
 
 
+def met_elsewhere(shared: DataFrame, members: DataFrame) -> DataFrame:
+    """Texts to be searched together with texts of another batch, as (key, batch) with a new batch for each two.
+
+    A text is sent if it shares as many cells with the other batch as with a linked text. Batches
+    with many cells in common are mostly copies of each other and are sent whole, which is cheaper
+    than to count.
+    """
+    of_key, of_pivot = (members.select(F.col("key").alias(k), F.col("batch").alias(f"of_{k}")) for k in ("key", "pivot"))
+    placed = shared.join(of_key, "key").join(of_pivot, "pivot").checkpoint()
+    across = placed.where("of_key != of_pivot").select("cell", F.explode(F.array("of_key", "of_pivot")).alias("batch")).distinct()
+    common = F.count("*").over(Window.partitionBy("batch", "other"))
+    pairs = (across.join(across.withColumnRenamed("batch", "other"), "cell").where("batch < other")
+             .withColumn("common", common))
+    pairs = pairs.select("cell", F.explode(F.array("batch", "other")).alias("batch"),
+                         F.xxhash64("batch", "other").alias("together"), "common")
+    whole = pairs.where(F.col("common") > MANY_CELLS).select("batch", "together").distinct()
+    holders = placed.select("cell", F.explode(F.array(F.struct("key", F.col("of_key").alias("batch")),
+                                                      F.struct(F.col("pivot").alias("key"), F.col("of_pivot").alias("batch")))).alias("of"))
+    agreed = F.sum(F.when(F.col("cell").bitwiseAND(F.lit(1)) == 1, AGREE).otherwise(1))
+    some = (holders.select("cell", "of.*").distinct().join(pairs.where(F.col("common") <= MANY_CELLS), ["cell", "batch"])
+            .groupBy("key", "together").agg(agreed.alias("agreed")).where(F.col("agreed") >= AGREE))
+    return (members.join(whole, "batch").select("key", F.col("together").alias("batch"))
+            .unionByName(some.select("key", F.col("together").alias("batch"))))
+
+
 def similar_texts(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Classes of linked texts, as (key, component), from rows (key, text) with equal keys for equal texts."""
     shared = shared_cells(texts, words, percent).checkpoint()
@@ -175,15 +232,8 @@ def similar_texts(texts: DataFrame, words: int, percent: int) -> DataFrame:
     batch = F.xxhash64("family", F.pmod(F.xxhash64("key"), F.greatest("slots", F.lit(1))))
     members = members.join(slots, "family").select("key", batch.alias("batch"), "bytes").checkpoint()
 
-    of_key, of_pivot = (members.select(F.col("key").alias(k), F.col("batch").alias(f"of_{k}")) for k in ("key", "pivot"))
-    across = shared.join(of_key, "key").join(of_pivot, "pivot").where("of_key != of_pivot")
-    across = across.select("cell", F.explode(F.array("of_key", "of_pivot")).alias("batch")).distinct()
-    pairs = (across.join(across.withColumnRenamed("batch", "other"), "cell").where("batch < other")
-             .select("batch", "other").distinct())
-    together = F.xxhash64("batch", "other")
-    searched = (pairs.select(F.explode(F.array("batch", "other")).alias("batch"), together.alias("together"))
-                .unionByName(members.select("batch", F.col("batch").alias("together")).distinct()))
-    placed = members.join(searched, "batch").select("key", "bytes", F.col("together").alias("batch")).checkpoint()
+    placed = (members.select("key", "batch").unionByName(met_elsewhere(shared, members))
+              .join(members.select("key", "bytes"), "key").checkpoint())
     blocks_needed = 1 + (placed.agg(F.sum("bytes")).first()[0] or 0) // BLOCK_BYTES
     block = F.pmod("batch", F.lit(blocks_needed)).alias("block")
     return components(batch_links(placed.join(met, "key").select(block, "batch", "key", "text"), words, percent))

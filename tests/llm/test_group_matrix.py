@@ -97,6 +97,30 @@ def test_every_linked_pair_shares_a_cell():
             assert found[0] & found[1]
 
 
+def test_linked_pairs_agree_on_enough_parts():
+    rng = np.random.default_rng(3)
+    for size in [*range(1, 40, 3), 300, 700, 3000]:
+        for percent in (80, 90):
+            apart = size * (100 - percent) // percent
+            tokens = rng.integers(0, 1 << 63, size + apart, dtype=np.uint64)
+            sets = [np.sort(tokens[:size + apart // 2]), np.sort(np.concatenate([tokens[:size], tokens[size + apart // 2:]]))]
+            found = [set(), set()]
+            for cell, text in group_matrix.cells(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), percent):
+                for c, t in zip(cell.tolist(), text.tolist()):
+                    found[t].add(c)
+            both = found[0] & found[1]
+            assert len(both) >= group_matrix.AGREE or any(c % 2 for c in both)
+            assert len(found[0]) < 300 or size > 700
+
+
+def test_only_texts_that_may_link_are_sent_to_other_batches(spark):
+    members = spark.createDataFrame([(k, 10 if k < 5 else 20, 100) for k in range(1, 9)], "key long, batch long, bytes long")
+    shared = [(cell, 5, 1) for cell in (2, 4, 6)] + [(8, 6, 2), (9, 7, 3)]  # three parts, one part, one single shingle
+    sent = group_matrix.met_elsewhere(spark.createDataFrame(shared, "cell long, key long, pivot long"), members).collect()
+    assert sorted(r["key"] for r in sent) == [1, 3, 5, 7]
+    assert len({r["batch"] for r in sent}) == 1
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     star = [(7, i) for i in range(10, 30)]
