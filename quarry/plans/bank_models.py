@@ -8,8 +8,9 @@ only, in one Spark ML pipeline.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections import Counter
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import metrics as mt
+from quarry.operators.forests import Forests, bin_edges, grow_forests, held_out_accuracy, pack
 from quarry.operators.logistic import fit_folds, score_folds
 from quarry.operators.sampling import assign_folds, oversample_minority
 from quarry.plans.preparation import bank_training_rows
@@ -122,67 +124,44 @@ def run_repeated_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeated_cv(Tables(spark, base_dir).bank_contacts)
 
 
-def recursive_elimination(contacts: DataFrame, k: int = 5, trees: int = 30,
-                          workers: int = 4) -> DataFrame:
+def recursive_elimination(contacts: DataFrame, k: int = 5, trees: int = 30) -> DataFrame:
     """Feature-subset size chosen by cross-validated forest accuracy.
 
     In each fold a forest on all source columns ranks them by summed
     importance (indicator columns add up to their source column); forests on
-    the top 1..p columns are scored on the held-out fold. Rows: size, mean
+    the top 1..p columns are scored on the held-out fold. The forests of all
+    folds and sizes are grown together. Rows: size, mean
     accuracy over folds, the columns most often in the top ``size``, and
     ``best`` for the smallest size with the highest accuracy.
     """
     columns = CATEGORIES + NUMBERS
-    train, _ = labelled_split(contacts)
+    train = labelled_split(contacts)[0].persist()
     folds = assign_folds(train, ID, "y", k=k, repeats=1, seed=SEED)
-    data = train.withColumn("id", F.col(ID).cast("string")).join(folds, "id").persist()
-    spark = contacts.sparkSession
-
-    def forest(cats, nums):
-        return Pipeline(stages=[encoder(cats, nums),
-                                RandomForestClassifier(numTrees=trees, maxDepth=8, seed=SEED)])
-
-    def fold_ranking(fold):
-        fit_on = data.where(F.col("fold") != fold)
-        model = forest(CATEGORIES, NUMBERS).fit(fit_on)
-        imp = model.stages[-1].featureImportances.toArray()
-        one_hot = model.stages[0].stages[1]
-        sizes = [(c, one_hot.categorySizes[i]) for i, c in enumerate(CATEGORIES)]
-        scores, pos = {}, 0
-        for c, width in sizes:
-            scores[c] = float(imp[pos:pos + width].sum())
-            pos += width
-        for i, c in enumerate(NUMBERS):
-            scores[c] = float(imp[pos + i])
-        return sorted(columns, key=lambda c: (-scores[c], c))
-
-    rankings = {f: fold_ranking(f) for f in range(k)}
-
-    def score(job):
-        fold, size = job
-        keep = rankings[fold][:size]
-        cats = [c for c in CATEGORIES if c in keep]
-        nums = [c for c in NUMBERS if c in keep]
-        model = forest(cats, nums).fit(data.where(F.col("fold") != fold))
-        held = data.where(F.col("fold") == fold)
-        acc = mt.binary_metrics(_scored(model, held)).first().accuracy
-        return (size, fold, float(acc))
-
-    jobs = [(f, s) for f in range(k) for s in range(1, len(columns) + 1)]
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        results = list(pool.map(score, jobs))
-    data.unpersist()
-    rows = []
+    coder = encoder().fit(train)
+    coded = coder.transform(train).select(F.col(ID).cast("string").alias("id"), "label",
+                                          vector_to_array("features").alias("x"))
+    rows = coded.join(folds, "id").select("id", "fold", "label", "x")
+    edges = bin_edges(coded)
+    blocks = pack(rows, edges).persist()
+    widths = [*coder.stages[1].categorySizes, *[1] * len(NUMBERS)]
+    places = dict(zip(columns, np.split(np.arange(len(edges)), np.cumsum(widths)[:-1])))
+
+    whole = grow_forests(blocks, Forests(edges, [np.arange(len(edges))] * k, list(range(k)), trees, SEED), depth=8)
+    rankings = [sorted(columns, key=lambda c: (-gains[places[c]].sum(), c)) for gains in whole.gains]
+    jobs = [(fold, size) for fold in range(k) for size in range(1, len(columns))]
+    kept = [np.sort(np.concatenate([places[c] for c in rankings[fold][:size]])) for fold, size in jobs]
+    forests = grow_forests(blocks, Forests(edges, kept, [fold for fold, _ in jobs], trees, SEED), depth=8)
+    accuracy = dict(zip(jobs, held_out_accuracy(blocks, forests)))
+    accuracy |= {(fold, len(columns)): share for fold, share in enumerate(held_out_accuracy(blocks, whole))}
+    blocks.unpersist()
+    train.unpersist()
+    found = []
     for size in range(1, len(columns) + 1):
-        accs = [a for s, _, a in results if s == size]
-        votes = {}
-        for f in range(k):
-            for c in rankings[f][:size]:
-                votes[c] = votes.get(c, 0) + 1
+        votes = Counter(c for ranking in rankings for c in ranking[:size])
         chosen = sorted(votes, key=lambda c: (-votes[c], c))[:size]
-        rows.append((size, sum(accs) / len(accs), ",".join(chosen)))
-    best = max(rows, key=lambda r: (r[1], -r[0]))[0]
-    out = spark.createDataFrame(rows, "size int, accuracy double, features string")
+        found.append((size, sum(accuracy[fold, size] for fold in range(k)) / k, ",".join(chosen)))
+    best = max(found, key=lambda r: (r[1], -r[0]))[0]
+    out = contacts.sparkSession.createDataFrame(found, "size int, accuracy double, features string")
     return out.withColumn("best", F.col("size") == F.lit(best))
 
 
