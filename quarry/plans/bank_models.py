@@ -12,14 +12,14 @@ from collections import Counter
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import metrics as mt
-from quarry.operators.forests import Forests, bin_edges, grow_forests, held_out_accuracy, pack
+from quarry.operators.forests import Forests, bin_edges, forest_chance, grow_forests, held_out_accuracy, pack
 from quarry.operators.logistic import fit_folds, score_folds
 from quarry.operators.sampling import assign_folds, oversample_minority
 from quarry.plans.preparation import bank_training_rows
@@ -82,12 +82,19 @@ def run_bank_subscription_model(spark: SparkSession, base_dir: str) -> DataFrame
 def weighted_forest(contacts: DataFrame, yes_weight: float = 3.0) -> tuple[DataFrame, DataFrame]:
     """Forest of 100 trees, sqrt(p) features per split, 'yes' rows weighted 3."""
     train, test = labelled_split(contacts)
-    weighted = train.withColumn("weight", F.when(F.col("y") == "yes", yes_weight)
-                                .otherwise(1.0))
-    forest = RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=10,
-                                    weightCol="weight", seed=SEED)
-    model = Pipeline(stages=[encoder(), forest]).fit(weighted)
-    scored = _scored(model, test)
+    train = train.persist()
+    coder = encoder().fit(train)
+    rows = coder.transform(train).select(F.col(ID).alias("id"), F.lit(0).alias("fold"), "label",
+                                         vector_to_array("features").alias("x"))
+    edges = bin_edges(rows)
+    blocks = pack(rows, edges).persist()
+    forest = grow_forests(blocks, Forests(edges, [np.arange(len(edges))], [-1], trees=100, seed=SEED), depth=10,
+                          weights=(1.0, yes_weight))
+    blocks.unpersist()
+    train.unpersist()
+    scored = coder.transform(test).select(F.col(ID).alias("id"), F.col("label").cast("int").alias("label"),
+                                          forest_chance("features", forest).alias("score"))
+    scored = scored.withColumn("predicted", (F.col("score") > 0.5).cast("int"))
     out = scored.select(F.col("id").alias(ID),
                         F.when(F.col("predicted") == 1, "yes").otherwise("no").alias("predicted"))
     return out, scored
