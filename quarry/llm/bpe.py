@@ -2,8 +2,9 @@
 
 Texts are split into pieces by the tokenizer's pattern, and each distinct piece of a batch is
 encoded once. All those pieces lie in one symbol array. An index maps the rank of every
-mergeable pair to all its positions; ranks are applied in ascending order, each to all its
-positions at once, and only the pairs next to a merge enter the index anew.
+mergeable pair to all its positions, near ranks together. They are applied in ascending order:
+each piece takes its lowest rank, all pieces at once, and only the pairs next to a merge enter
+the index anew.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,13 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A space inside or at the end of a run of white space, where it need not begin a piece.
 INNER_SPACE = re.compile(r" (?=\s|\Z)(?<=\s )")
 VOCABULARY = "byte_bpe_50k.json"
+#: A byte that no text in UTF-8 holds.
+CUT = b"\xff"
+#: Levels of near ranks in the index of short pieces, and the characters that these have at most.
+LEVELS = 24
+SHORT = 100
+#: Symbols that enter the index together at first.
+FIRST = 1 << 18
 #: Encoded chunks kept between batches; beyond that, those that the next batch doesn't use are forgotten.
 MEMORY = 250_000
 #: Characters and bytes of ids that these chunks hold at most; a text without spaces is one long chunk.
@@ -50,9 +59,10 @@ class PairIndex:
     def __init__(self, pairs: np.ndarray, made: np.ndarray, size: int):
         keys = pairs[:, 0] * size + pairs[:, 1]
         self.size, self.made = size, made
-        self.compact = np.uint16 if len(made) < 1 << 16 else np.int64  # short integers sort faster
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
+        self.levels = np.searchsorted(np.geomspace(1, len(made), LEVELS), np.arange(len(made))).astype(np.uint8)
+        self.single = np.arange(len(made), dtype=np.uint16 if len(made) < 1 << 16 else np.int64)  # short integers sort faster
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or -1 where the two symbols don't merge."""
@@ -60,51 +70,62 @@ class PairIndex:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.order[at], -1)
 
-    def apply(self, symbols: np.ndarray) -> np.ndarray:
+    def apply(self, symbols: np.ndarray, short: bool) -> np.ndarray:
         """Merge all symbols as far as the ranks go; -1 stands before, between and after the pieces.
 
-        Merged symbols stand at the first position of their pair; -2 marks the others.
+        Merged symbols stand at the first position of their pair; -2 marks the others. Where all
+        pieces are ``short``, near ranks share a level of the index, and each piece takes its lowest.
         """
         count = len(symbols)
+        levels = self.levels if short else self.single
         after, before = np.arange(1, count + 1, dtype=np.int32), np.arange(-1, count - 1, dtype=np.int32)
+        piece = np.cumsum(symbols < 0, dtype=np.int32)
         places: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
-        merged = np.zeros(count, bool)  # positions of the merges being applied
 
         def enter(left: np.ndarray) -> None:
             rank = self.ranks(symbols[left], symbols[after[left]])
-            left, rank = left[rank >= 0], rank[rank >= 0]
-            order = np.argsort(rank.astype(self.compact), kind="stable")
-            left, rank = left[order], rank[order]
-            cuts = np.flatnonzero(np.diff(rank)) + 1
-            for value, part in zip(rank[np.r_[0, cuts]].tolist() if len(rank) else [], np.split(left, cuts)):
+            left, level = left[rank >= 0], levels[rank[rank >= 0]]
+            order = np.argsort(level, kind="stable")
+            left, level = left[order], level[order]
+            cuts = [0, *(np.flatnonzero(level[1:] != level[:-1]) + 1).tolist(), len(left)]
+            for start, stop in zip(cuts, cuts[1:] if len(left) else []):
+                value = int(level[start])
                 if value not in places:
                     places[value] = []
                     heapq.heappush(active, value)
-                places[value].append(part)
+                places[value].append(left[start:stop])
 
-        enter(np.flatnonzero((symbols[:-1] >= 0) & (symbols[1:] >= 0)).astype(np.int32))
+        for start in range(0, count - 1, FIRST):
+            enter(np.arange(start, min(start + FIRST, count - 1), dtype=np.int32))
         while active:
-            rank = heapq.heappop(active)
-            left = np.concatenate(places.pop(rank))
-            left = left[symbols[left] >= 0]
-            left = left[self.ranks(symbols[left], symbols[after[left]]) == rank]
+            level = heapq.heappop(active)
+            left = np.sort(np.concatenate(places.pop(level)))
+            left = left[np.r_[True, left[1:] != left[:-1]] & (symbols[left] >= 0)]
+            rank = self.ranks(symbols[left], symbols[after[left]])
+            valid = (rank >= 0) & (levels[rank] == level)
+            left, rank = left[valid], rank[valid]
             if not len(left):
                 continue
-            if len(left) > 1 and symbols[left[0]] == symbols[after[left[0]]]:
+            if short:
+                own = piece[left]
+                first = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
+                lowest = rank == np.repeat(np.minimum.reduceat(rank, first), np.diff(np.r_[first, len(left)]))
+                if not lowest.all():
+                    places[level] = [left[~lowest]]
+                    heapq.heappush(active, level)
+                    left, rank = left[lowest], rank[lowest]
+            first = np.r_[True, after[left[:-1]] != left[1:]]
+            if not first.all():
                 # Of overlapping pairs, as in "aaa", every second one is taken from the left.
-                left = np.sort(left)
-                first = np.r_[True, after[left[:-1]] != left[1:]]
                 run = np.maximum.accumulate(np.where(first, np.arange(len(left)), 0))
-                left = left[(np.arange(len(left)) - run) % 2 == 0]
+                odd = (np.arange(len(left)) - run) % 2 == 1
+                left, rank = left[~odd], rank[~odd]
             right = after[left]
             symbols[left], symbols[right] = self.made[rank], -2
             after[left] = after[right]
             before[after[left]] = left
-            ahead = before[left]
-            merged[left] = True
-            enter(np.concatenate([left, ahead[~merged[ahead]]]))
-            merged[left] = False
+            enter(np.concatenate([left, before[left]]))
         return symbols
 
 
@@ -137,53 +158,66 @@ class Tokenizer:
         self.known: dict[str, bytes] = dict(self.special)
         self.held = 0  # characters and bytes in ``known``
 
-    def chunks(self, text: str) -> list[str]:
-        """Parts of a text that encode alike alone and in place.
+    def marked(self, text: str) -> bytes:
+        """The text in UTF-8, cut by byte 255 into chunks that encode alike alone and in place.
 
         A space next to a character that is not white space on either side begins a piece, so a
         text is cut there, which is much faster than the full pattern. Where other spaces or
-        special tokens occur, the parts are the pieces themselves.
+        special tokens occur, the chunks are the pieces themselves.
         """
         if any(s in text for s in self.special):
             parts = self.stops.split(text)
-            return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else self.split(part))]
-        if "\0" in text or INNER_SPACE.search(text):
-            return self.split(text)
-        return text.replace(" ", "\0 ").split("\0") if text else []
+            pieces = [p for i, part in enumerate(parts) for p in ([part] if i % 2 else self.split(part))]
+        elif INNER_SPACE.search(text):
+            pieces = self.split(text)
+        else:
+            return text.encode().replace(b" ", CUT + b" ")
+        return CUT.join([p.encode() for p in pieces])
+
+    def merge(self, pieces: list[str], short: bool) -> None:
+        """Encode pieces together and remember their ids."""
+        data = np.frombuffer("\udcff".join(["", *pieces, ""]).encode("utf-8", "surrogateescape"), np.uint8)
+        ends = np.flatnonzero(data == CUT[0])
+        symbols = self.byte_ids[data]
+        symbols[ends] = -1
+        kept = self.index.apply(symbols, short) >= 0
+        stops = (4 * np.cumsum(kept)[ends]).tolist()
+        packed = symbols[kept].astype("<u4").tobytes()
+        self.known.update(zip(pieces, [packed[start:stop] for start, stop in zip(stops, stops[1:])]))
+        self.held += len(data) + len(packed)
 
     def learn(self, chunks: list[str]) -> None:
-        """Encode distinct new chunks together and remember their ids."""
+        """Encode distinct new chunks together, each of their pieces once, and remember the ids."""
         plain, mixed = [], []
         for chunk in chunks:  # most chunks are a space and letters, which is one piece
             (plain if chunk[:1] == " " and chunk[1:].isalpha() else mixed).append(chunk)
         split = list(map(self.split, mixed))
-        # Byte 255, which no text holds, stands between the pieces.
-        joined = "\udcff".join(["", *plain, *chain.from_iterable(split), ""])
-        data = np.frombuffer(joined.encode("utf-8", "surrogateescape"), np.uint8)
-        ends = np.flatnonzero(data == 255)
-        symbols = self.byte_ids[data]
-        symbols[ends] = -1
-        kept = self.index.apply(symbols) >= 0
-        last = np.concatenate([np.arange(len(plain) + 1), len(plain) + np.cumsum([len(x) for x in split], dtype=int)])
-        stops = (4 * np.cumsum(kept)[ends[last]]).tolist()
-        packed = symbols[kept].astype("<u4").tobytes()
-        ids = [packed[start:stop] for start, stop in zip(stops, stops[1:])]
-        self.known.update(zip(chain(plain, mixed), ids))
-        self.held += len(joined) + len(packed)
+        pieces = set(chain(plain, chain.from_iterable(split))).difference(self.known)
+        long = [p for p in pieces if len(p) > SHORT]
+        for group in (list(pieces.difference(long)), long):
+            if group:
+                self.merge(group, short=group is not long)
+        ids = self.known.__getitem__
+        whole = [b"".join(map(ids, x)) for x in split]
+        self.known.update(zip(mixed, whole))
+        self.held += sum(map(len, mixed)) + sum(map(len, whole))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        new: set[str] = set()
-        for text in texts:
-            new.update(self.chunks(text or ""))
+        parts = pc.split_pattern(pa.array([self.marked(t or "") for t in texts], pa.large_binary()), CUT)
+        coded = parts.values.dictionary_encode()
+        chunks = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > MEMORY or self.held > MEMORY_BYTES:
-            self.known = self.special | {c: self.known[c] for c in new if c in self.known}
+            self.known = self.special | {c: self.known[c] for c in chunks if c in self.known}
             self.held = sum(len(c) + len(ids) for c, ids in self.known.items())
-        new.difference_update(self.known)
+        new = [c for c in chunks if c not in self.known]
         if new:
-            self.learn(list(new))
-        ids = self.known.__getitem__
-        return [b"".join(map(ids, self.chunks(text or ""))) for text in texts]
+            self.learn(new)
+        ids = pa.array([self.known[c] for c in chunks], pa.large_binary()).take(coded.indices)
+        _, places, data = ids.buffers()
+        stops = np.frombuffer(places, np.int64)[parts.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[start:stop]) for start, stop in zip(stops, stops[1:])]
 
     def decode(self, packed: bytes | None) -> str:
         """The text of packed ids; bytes that aren't valid UTF-8 become replacement characters."""

@@ -32,6 +32,20 @@ def test_bpe_matches_the_tokenizers_library(spark):
     assert bpe.encode_texts(docs.limit(0)).count() == 0
 
 
+def test_bpe_merges_near_ranks_of_many_words_together(monkeypatch):
+    rng = np.random.default_rng(4)
+    words = ["".join(rng.choice(list("aabdeehinorstü"), rng.integers(1, 14))) for _ in range(5000)]
+    text = " ".join(w + rng.choice(["", "", ",", ".\n" + w.title(), "'s"]) for w in words) + " " + "".join(words[:60])
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
+    calls, ranks = [], bpe.PairIndex.ranks
+    monkeypatch.setattr(bpe.PairIndex, "ranks", lambda *given: calls.append(1) or ranks(*given))
+    coder = bpe.Tokenizer(path)
+    coder.encode([" ".join(words)])
+    assert len(calls) < 800  # one rank at a time takes thousands
+    got = np.frombuffer(coder.encode([text])[0], "<u4").tolist()
+    assert got == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def counted(text: str) -> tuple:
     """Word and line counts in plain Python."""
     words = text.split()
