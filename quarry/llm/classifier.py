@@ -27,6 +27,8 @@ DIMENSIONS = 8
 #: Labelled documents of each class that the model is fitted on at most.
 SAMPLE = 4000
 THRESHOLD = 0.7
+#: Text scored at once; its features take some fifty times as much memory.
+SCORED_BYTES = 1 << 18
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,18 +110,23 @@ def fit_quality(labelled: DataFrame) -> np.ndarray:
     return train(sorted(rows.collect(), key=lambda r: (r["label"], r["buckets"], r["shares"])))
 
 
+def mean_margins(texts: pa.Array, margin: np.ndarray) -> np.ndarray:
+    """The average margin of the features of each text; a text without features has 0."""
+    made = [np.zeros(0)]
+    for start, end in blocks(texts, SCORED_BYTES):
+        bucket, row = features(texts[start:end])
+        total = np.bincount(row, weights=margin[bucket], minlength=end - start)
+        made.append(total / np.maximum(np.bincount(row, minlength=end - start), 1))
+    return np.concatenate(made)
+
+
 def score_texts(text: Column, weights: np.ndarray) -> Column:
     """The probability of class 1 for each whole text; null texts count as empty."""
     bias = weights[-1, 1] - weights[-1, 0]
     margin = (weights[:-1, 1] - weights[:-1, 0]).astype(np.float32)
 
     def score(texts: pa.Array) -> pa.Array:
-        made = []
-        for start, end in blocks(texts):
-            bucket, row = features(texts[start:end])
-            total = np.bincount(row, weights=margin[bucket], minlength=end - start)
-            made.append(total / np.maximum(np.bincount(row, minlength=end - start), 1))
-        logits = np.concatenate([*made, np.zeros(0)]) + bias
+        logits = mean_margins(texts, margin) + bias
         return pa.array(1 / (1 + np.exp(-np.clip(logits, -50, 50))), pa.float64())
 
     return F.arrow_udf(score, "double")(text)

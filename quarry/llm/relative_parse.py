@@ -37,6 +37,20 @@ class Phrases(NamedTuple):
     phrase: np.ndarray
 
 
+def least_places(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of every ``width`` neighbouring values stands, the first of equal ones.
+
+    Ranges are put together from two shorter ones, so only a few numbers a value are held.
+    """
+    least, reach = np.arange(len(values), dtype=np.int32), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        left, right = least[:-step], least[step:]
+        least = np.where(values[right] < values[left], right, left)
+        reach += step
+    return least
+
+
 def cut_phrases(words: np.ndarray, rows: np.ndarray, span: int) -> Phrases:
     """The phrases of several texts, from word hashes and len+1 word offsets of the texts."""
     if len(words) < span:
@@ -44,8 +58,7 @@ def cut_phrases(words: np.ndarray, rows: np.ndarray, span: int) -> Phrases:
     size = min(GROUP, span)
     groups = window_hashes(words, size)
     # The first of equal least groups, so that the choice depends on the window's words only.
-    least = np.arange(len(words) - span + 1)
-    least += np.lib.stride_tricks.sliding_window_view(groups, span - size + 1).argmin(axis=1)
+    least = least_places(groups, span - size + 1)
     row = row_numbers(rows)
     whole = np.flatnonzero(row[span - 1:] == row[:len(words) - span + 1])
     new = np.ones(len(whole), bool)

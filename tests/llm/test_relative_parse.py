@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+
 from quarry.llm import relative_parse
 from tests.llm.rows import documents, odd_documents, prose
 
@@ -28,6 +31,19 @@ def check(docs, span: int) -> None:
     assert all(r["n_removed"] == r["n_words"] - len(r["kept_text"].split()) for r in rows)
 
 
+def test_phrases_are_cut_in_little_memory():
+    words = np.random.default_rng(2).integers(1 << 63, size=300_000, dtype=np.uint64)
+    tracemalloc.start()
+    found = relative_parse.cut_phrases(words, np.array([0, len(words)]), relative_parse.SPAN)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.last[-1] == len(words) - relative_parse.SPAN and peak < 16 * words.nbytes  # a copy of every window takes 28 times the words
+    values = words[:500] % np.uint64(9)
+    for width in (1, 2, 3, 28):
+        want = [i + int(values[i:i + width].argmin()) for i in range(len(values) - width + 1)]
+        assert relative_parse.least_places(values, width).tolist() == want
+
+
 def test_passages_across_and_within_texts(spark, monkeypatch):
     monkeypatch.setattr(relative_parse, "BLOCK_BYTES", 50_000)
     rng = random.Random(8)

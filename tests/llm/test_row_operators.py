@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import base64
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyspark.sql.functions as F
 import pytest
 import zstandard
@@ -46,6 +48,15 @@ def test_bpe_merges_near_ranks_of_many_words_together(monkeypatch):
     assert got == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
+def test_quality_scores_need_little_memory():
+    texts = pa.array([f"{prose(i)} " * 20 for i in range(3000)])
+    tracemalloc.start()
+    classifier.mean_margins(texts, np.zeros(classifier.KINDS * classifier.BUCKETS, np.float32))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts.nbytes > 4 << 20 and peak < 32 << 20
+
+
 def counted(text: str) -> tuple:
     """Word and line counts in plain Python."""
     words = text.split()
